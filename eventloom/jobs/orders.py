@@ -7,7 +7,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions import jsontext as J
 from eventloom.jobs.common import Run
 from eventloom.operators import changelog, records
 from eventloom.operators.decode import (decode_discounts, decode_orders, decode_payments,
@@ -22,10 +21,6 @@ PROFILE_DECODED = ["partition", "offset", "user_key", "ts", "profile", "is_delet
 DISCOUNT_DECODED = ["partition", "offset", "profile_key", "ts", "profile", "factor", "is_delete", "valid"]
 PAYMENT_COLUMNS = ["partition", "offset", "order_key", "ts", "order_id", "status"]
 
-PAID_ORDERS_TOPIC = "paid-orders"
-PAID_ORDERS_PARTITIONS = 12
-PAID_ORDER_IDENTITY = ["order_partition", "order_offset", "payment_partition", "payment_offset"]
-
 
 def _segment(job: str, tables_dir: str) -> str:
     """A publishing batch name that is the same for every run over the same input."""
@@ -191,32 +186,17 @@ def paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order job: discounted orders matched to PAID payments, published by order id."""
     run = OrderRun(spark, tables_dir, "paid_orders")
     result = run.write(run.paid(), "paid_orders")
-    publish_paid_orders(spark, result, run.path("topics/paid-orders"), _segment("paid_orders", tables_dir))
+    plan.publish_paid_orders(spark, result, run.path("topics/paid-orders"), _segment("paid_orders", tables_dir))
     return result
 
 
-def paid_order_records(paid: DataFrame) -> DataFrame:
-    """Paid orders as topic records keyed by order id with compact JSON values."""
-    value = J.compact_json_bytes(F.struct(
-        F.col("order_id").alias("orderId"), F.col("user_id").alias("user"),
-        F.col("products").alias("products"), F.col("amount").alias("amount")))
-    return paid.select(F.col("order_id").cast("binary").alias("key"), value.alias("value"),
-                       F.col("ts").alias("timestamp"), *PAID_ORDER_IDENTITY)
-
-
-def publish_paid_orders(spark: SparkSession, paid: DataFrame, topic_dir: str, segment: str) -> bool:
-    """Publish paid orders to the paid-orders topic; a rerun of a segment adds nothing."""
-    return topics.publish(spark, paid_order_records(paid), topic_dir, PAID_ORDERS_TOPIC, segment,
-                          PAID_ORDERS_PARTITIONS, PAID_ORDER_IDENTITY)
-
-
 def paid_orders_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The paid-orders topic after publishing this input's paid orders."""
     run = OrderRun(spark, tables_dir, "paid_orders_publish")
     paid = run.write(run.paid(), "paid_orders")
     topic_dir = run.path("topics/paid-orders")
     segment = _segment("paid_orders", tables_dir)
-    publish_paid_orders(spark, paid, topic_dir, segment)
+    plan.publish_paid_orders(spark, paid, topic_dir, segment)
     return topics.read_topic(spark, topic_dir)
 
 

@@ -12,14 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.functions import jsontext as J
 from eventloom.operators import changelog, joins, records
 from eventloom.operators.decode import decode_discounts, decode_orders, decode_payments, decode_profiles
+from eventloom.sources import topics
 
 PAYMENT_WINDOW = dt.timedelta(minutes=5)
 PAID = "PAID"
+PAID_ORDERS_TOPIC = "paid-orders"
+PAID_ORDERS_PARTITIONS = 12
+PAID_ORDER_IDENTITY = ["order_partition", "order_offset", "payment_partition", "payment_offset"]
 
 
 def keyed_orders(order_log: DataFrame) -> DataFrame:
@@ -124,7 +129,13 @@ def paid_orders(order_log: DataFrame, profile_log: DataFrame, discount_log: Data
 def match_paid(priced: DataFrame, payments: DataFrame,
                window: dt.timedelta = PAYMENT_WINDOW) -> DataFrame:
     """Pair priced orders with PAID payments of the same order id in the window."""
-    o = records.orders_by_order_id(priced).alias("o")
+    return match_paid_by_id(records.orders_by_order_id(priced), payments, window)
+
+
+def match_paid_by_id(orders_by_id: DataFrame, payments: DataFrame,
+                     window: dt.timedelta = PAYMENT_WINDOW) -> DataFrame:
+    """Pair orders already keyed by order id with PAID payments in the window."""
+    o = orders_by_id.alias("o")
     p = payments.where(F.col("status") == PAID).alias("p")
     pairs = joins.interval_join(o, p, F.col("o.order_key"), F.col("p.order_key"),
                                 F.col("o.ts"), F.col("p.ts"), window)
@@ -137,6 +148,22 @@ def match_paid(priced: DataFrame, payments: DataFrame,
     )
 
 
+def paid_order_records(paid: DataFrame) -> DataFrame:
+    """Paid orders as topic records keyed by order id (raw UTF-8) with compact
+    JSON values ``{"orderId","user","products","amount"}``."""
+    value = J.compact_json_bytes(F.struct(
+        F.col("order_id").alias("orderId"), F.col("user_id").alias("user"),
+        F.col("products").alias("products"), F.col("amount").alias("amount")))
+    return paid.select(F.col("order_id").cast("binary").alias("key"), value.alias("value"),
+                       F.col("ts").alias("timestamp"), *PAID_ORDER_IDENTITY)
+
+
+def publish_paid_orders(spark: SparkSession, paid: DataFrame, topic_dir: str, segment: str) -> bool:
+    """Publish paid orders to the paid-orders topic; a rerun of a segment adds nothing."""
+    return topics.publish(spark, paid_order_records(paid), topic_dir, PAID_ORDERS_TOPIC, segment,
+                          PAID_ORDERS_PARTITIONS, PAID_ORDER_IDENTITY)
+
+
 def unenriched(orders: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
     """Valid orders the job drops before payment matching, with the reason.
 
