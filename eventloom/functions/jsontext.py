@@ -63,12 +63,12 @@ def json_object(text: Column) -> Column:
     keeps its last value.
     """
     parsed = F.try_parse_json(text)
-    ok = (
-        parsed.isNotNull()
-        & text.rlike(r"^[ \t\n\r]*\{")
-        & text.rlike(r"\}[ \t\n\r]*$")
-        & _ends_with_first_value(text)
-    )
+    # With a single closing brace, at the very end, the first object can only
+    # close there; other texts take the bracket-depth check.
+    single_close = text.rlike(r"^[^}]*+\}[ \t\n\r]*+$")
+    closes_at_end = F.when(single_close, F.lit(True)).otherwise(
+        text.rlike(r"\}[ \t\n\r]*$") & _ends_with_first_value(text))
+    ok = text.rlike(r"^[ \t\n\r]*\{") & closes_at_end & parsed.isNotNull()
     return F.when(ok, parsed)
 
 
@@ -134,10 +134,8 @@ def as_string_array(value: Column) -> Column:
     """An array of strings, or null if it is not an array of non-null strings."""
     typ = json_type(value)
     arr = F.try_variant_get(value, "$", "array<string>")
-    return F.when(
-        typ.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(arr, lambda x: x.isNull()),
-        arr,
-    )
+    no_nulls = F.size(F.array_compact(arr)) == F.size(arr)
+    return F.when(typ.isin("ARRAY<STRING>", "ARRAY<VOID>") & no_nulls, arr)
 
 
 def is_null_or_absent(value: Column) -> Column:

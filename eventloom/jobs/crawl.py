@@ -15,6 +15,47 @@ from eventloom.sources import consumers, documents, topics
 
 TASK_LOG_COLUMNS = ["partition", "offset", "ts", "task_key", "id", "url", "pattern", "depth"]
 
+# DuckDB statements of what some of these jobs return, over the tables
+# registered as views under their own names; the tests compare the jobs with them.
+PAGE_LATEST_FETCH_SQL = """
+SELECT url, fetch_id, timezone('UTC', fetched_at) AS fetched_at, status,
+       (status = 200 AND body IS NOT NULL) AS ok, CAST(length(body) AS INTEGER) AS body_chars
+FROM fetched_pages
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+TASKS_FIND_BY_ID_SQL = """
+SELECT oid, id, url, pattern, depth FROM task_store WHERE id = 1
+"""
+
+TASKS_FOR_URLS_SQL = """
+SELECT oid, id, url, pattern, depth FROM task_store
+WHERE url IN (SELECT url FROM fetched_pages)
+"""
+
+TASK_STORE_SCAN_SQL = """
+SELECT oid, id, url, pattern, depth, (url IS NOT NULL AND pattern IS NOT NULL) AS valid
+FROM task_store
+"""
+
+CRAWL_PATTERN_MATCH_SQL = """
+WITH latest AS (
+  SELECT url, fetch_id, (status = 200 AND body IS NOT NULL) AS ok, body
+  FROM fetched_pages
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), checked AS (
+  SELECT t.oid, t.id, t.url, l.fetch_id,
+         CASE WHEN l.url IS NULL OR NOT l.ok THEN 500
+              WHEN contains(l.body, t.pattern) THEN 200 ELSE 404 END AS status
+  FROM task_store t LEFT JOIN latest l ON t.url = l.url
+  WHERE t.url IS NOT NULL AND t.pattern IS NOT NULL
+)
+SELECT oid, id, url, status, fetch_id,
+       CASE status WHEN 404 THEN 'search pattern not found'
+                   WHEN 500 THEN 'page could not be fetched' ELSE 'pattern found' END AS message
+FROM checked
+"""
+
 
 def _batch(job: str, tables_dir: str) -> str:
     """A batch name that is the same for every run over the same input."""

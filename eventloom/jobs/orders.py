@@ -21,6 +21,35 @@ PROFILE_DECODED = ["partition", "offset", "user_key", "ts", "profile", "is_delet
 DISCOUNT_DECODED = ["partition", "offset", "profile_key", "ts", "profile", "factor", "is_delete", "valid"]
 PAYMENT_COLUMNS = ["partition", "offset", "order_key", "ts", "order_id", "status"]
 
+# DuckDB statements of what the profile-changelog jobs return, over the tables
+# registered as views under their own names; the tests compare the jobs with them.
+PROFILE_TABLE_SQL = """
+WITH p AS (
+  SELECT decode(key) AS user_key, value IS NULL AS is_delete, TRY(decode(value)) AS profile,
+         "partition", "offset", "timestamp" AS ts
+  FROM profile_log
+  WHERE key IS NOT NULL AND (value IS NULL OR TRY(decode(value)) IS NOT NULL)
+)
+SELECT user_key AS user_id, profile, "partition", "offset", timezone('UTC', ts) AS ts
+FROM p
+QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY "offset" DESC, "partition" DESC) = 1
+   AND NOT is_delete
+"""
+
+PROFILE_VERSIONS_SQL = """
+WITH p AS (
+  SELECT decode(key) AS user_key, value IS NULL AS is_delete, TRY(decode(value)) AS profile,
+         "partition", "offset", "timestamp" AS ts
+  FROM profile_log
+  WHERE key IS NOT NULL AND (value IS NULL OR TRY(decode(value)) IS NOT NULL)
+), v AS (
+  SELECT *, lead(ts) OVER (PARTITION BY user_key ORDER BY ts, "offset", "partition") AS valid_to FROM p
+)
+SELECT user_key AS user_id, profile, timezone('UTC', ts) AS valid_from,
+       timezone('UTC', valid_to) AS valid_to, "partition", "offset"
+FROM v WHERE NOT is_delete
+"""
+
 
 def _segment(job: str, tables_dir: str) -> str:
     """A publishing batch name that is the same for every run over the same input."""

@@ -20,6 +20,44 @@ CLEAN_SPEED_PARTITIONS = 4
 SPEED_COLUMNS = ["partition", "offset", "ts", "car_id", "speed", "valid"]
 LAG_TOPICS = {"car-speed": "speed_log", "submitted-crawl-tasks": "task_log"}
 
+# DuckDB statements of what some of these jobs return, over the tables
+# registered as views under their own names; the tests compare the jobs with them.
+CONSUMER_POSITIONS_SQL = """
+SELECT group_id, topic, "partition", committed_offset,
+       timezone('UTC', committed_at) AS committed_at, metadata
+FROM consumer_offsets
+QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                           ORDER BY committed_at DESC, committed_offset DESC) = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (
+  SELECT group_id, topic, "partition", committed_offset FROM consumer_offsets
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                             ORDER BY committed_at DESC, committed_offset DESC) = 1
+), logs AS (
+  SELECT 'car-speed' AS topic, "partition", "offset" FROM speed_log
+  UNION ALL
+  SELECT 'submitted-crawl-tasks' AS topic, "partition", "offset" FROM task_log
+), stats AS (
+  SELECT topic, "partition", max("offset") + 1 AS end_offset, count(*) AS n FROM logs GROUP BY ALL
+), known AS (
+  SELECT * FROM pos WHERE topic IN ('car-speed', 'submitted-crawl-tasks')
+), missing AS (
+  SELECT g.group_id, s.topic, s."partition", CAST(NULL AS BIGINT) AS committed_offset
+  FROM (SELECT DISTINCT group_id, topic FROM known) g JOIN stats s ON g.topic = s.topic
+  WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.group_id = g.group_id AND k.topic = s.topic
+                    AND k."partition" = s."partition")
+), wanted AS (
+  SELECT * FROM known UNION ALL SELECT * FROM missing
+)
+SELECT w.group_id, w.topic, w."partition", w.committed_offset, s.end_offset,
+       CASE WHEN w.committed_offset IS NULL THEN coalesce(s.n, 0)
+            ELSE (SELECT count(*) FROM logs l WHERE l.topic = w.topic AND l."partition" = w."partition"
+                  AND l."offset" >= w.committed_offset) END AS lag
+FROM wanted w LEFT JOIN stats s ON w.topic = s.topic AND w."partition" = s."partition"
+"""
+
 # Topic table and decoder of every topic whose undecodable records go to the
 # shared rejects table.
 DECODERS = {
