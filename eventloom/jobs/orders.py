@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.jobs.common import Run
-from eventloom.operators import changelog, records
+from eventloom.operators import changelog, merge, records
 from eventloom.operators.decode import (decode_discounts, decode_orders, decode_payments,
                                         decode_profiles, strict)
 from eventloom.plans import orders as plan
@@ -149,6 +149,16 @@ def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.profile_versions(decode_profiles(run.table("profile_log")))
 
 
+def profile_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the profile changelog into a stored current-profile table; returns the table.
+
+    The stored table lives in the run folder; each later call of
+    ``merge.merge_changes`` with the same folder merges only newer records.
+    """
+    run = Run(spark, tables_dir, "profile_table_merge")
+    return merge.merge_changes(spark, run.table("profile_log"), run.path("profile_table"))
+
+
 # Record operators ------------------------------------------------------------
 
 def expensive_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.jobs import orders as jobs
-from eventloom.operators import changelog, decode, records
+from eventloom.operators import changelog, decode, merge, records
 from eventloom.plans import orders as plan
 
 from helpers import at, collect, envelope
@@ -137,3 +137,28 @@ def test_unpaid_orders_match_model(spark, sf001):
     got = {(r["partition"], r["offset"]): r["payments_in_window"]
            for r in jobs.unpaid_orders(spark, sf001).collect()}
     assert got == expected
+
+
+def test_profile_merge_over_any_split_equals_full_reduction(spark, workdir, sf001):
+    log = spark.read.parquet(f"{sf001}/profile_log.parquet")
+    expected = changelog.profile_table(decode.decode_profiles(log))
+    store = f"{workdir}/profiles"
+    cols = ["user_id", "profile", "partition", "offset", "ts"]
+    for bound in (40, 90, 10_000_000):
+        merge.merge_changes(spark, log.where(F.col("offset") < bound), store)
+    assert merge.current_version(spark, store) == 3
+    merge.merge_changes(spark, log, store)
+    assert merge.current_version(spark, store) == 3, "a rerun without new records changes nothing"
+    assert collect(merge.read_table(spark, store), *cols) == collect(expected, *cols)
+
+
+def test_profile_merge_keeps_deletions_across_partitions(spark, workdir):
+    store = f"{workdir}/profiles"
+    merge.merge_changes(spark, envelope(spark, [("u", "A", 0, 5, 0), ("u", None, 0, 9, 1)]), store)
+    assert merge.read_table(spark, store).count() == 0
+    # An older record (lower offset) from another partition arrives later.
+    late = envelope(spark, [("u", "A", 0, 5, 0), ("u", None, 0, 9, 1), ("u", "B", 1, 3, 2)])
+    merge.merge_changes(spark, late, store)
+    assert merge.read_table(spark, store).count() == 0
+    newer = late.unionByName(envelope(spark, [("u", "C", 1, 12, 3)]))
+    assert collect(merge.merge_changes(spark, newer, store), "user_id", "profile") == [("u", "C")]
