@@ -22,12 +22,15 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> bool:
 
     A batch folder becomes visible only when its write commits. A replayed
     micro-batch (same id, same input) whose folder is already committed is
-    skipped, so readers, including streams that read the folder, never see
-    its rows twice; a folder left by a failed try is overwritten. Returns
-    whether the batch was written now.
+    not written again, so readers, including streams that read the folder,
+    never see its rows twice; a folder left by a failed try is overwritten.
+    The replayed batch is still executed (into a no-op sink) so that stateful
+    operators in its plan commit their state for the batch. Returns whether
+    the batch was written now.
     """
     path = batch_path(folder, batch_id)
     if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.format("noop").mode("overwrite").save()
         return False
     df.write.mode("overwrite").parquet(path)
     return True
