@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.session import apply_settings, new_run_dir
+from eventloom.session import apply_settings, new_run_dir, path_size
 from eventloom.sources.ingest import read_decoded, write_decoded, write_rejects
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import read_table, table_path
+
+# Inputs smaller than this are not worth a shuffle to spread them.
+SPREAD_MIN_BYTES = 1 << 20
 
 
 class Run:
@@ -21,16 +24,18 @@ class Run:
         self.dir = new_run_dir(spark, job)
 
     def table(self, name: str) -> DataFrame:
-        """Read an input table, spread over all cores if it has few splits.
+        """Read an input table, spread over all cores if it is split too coarsely.
 
-        Parquet splits by row group, so a small file may arrive as one or two
-        partitions; the decoders are CPU-bound, so such an input is spread
-        round-robin first. A large input already has many splits and is read
-        as it is, without a shuffle.
+        Parquet splits by row group, so a file of a few megabytes may arrive
+        as one or two partitions, while decoding it costs about a second of
+        CPU per megabyte. Such an input is spread round-robin over the cores
+        first. Tiny tables, and large inputs that already have a split per
+        core, are read as they are, without a shuffle.
         """
         df = read_table(self.spark, self.tables_dir, name)
         cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() < cores and \
+                path_size(self.spark, table_path(self.tables_dir, name)) >= SPREAD_MIN_BYTES:
             df = df.repartition(cores)
         return df
 
