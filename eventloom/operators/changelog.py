@@ -59,7 +59,7 @@ def discount_table(discounts: DataFrame) -> DataFrame:
         F.col("profile_key").alias("profile"), "factor", "offset", "ts")
 
 
-def profile_versions(profiles: DataFrame) -> DataFrame:
+def profile_versions(profiles: DataFrame, bucket: str = "day") -> DataFrame:
     """Validity intervals of every user's profiles.
 
     Each key's valid records are ordered by (ts, offset); every record that is
@@ -68,16 +68,26 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
     version with valid_from <= t < valid_to. Columns: user_id, profile,
     valid_from, valid_to, partition, offset.
 
-    The window is partitioned by user: a changelog's per-key history is small,
-    and the window operator spills if one key's history is not.
+    The next record is found per (user, time bucket): a window inside each
+    bucket, and for a bucket's last record the first time of the user's next
+    non-empty bucket, taken from a table of one row per (user, bucket). A user
+    with a long history is therefore spread over as many tasks as it has
+    buckets instead of being sorted in one.
     """
-    usable = profiles.where(F.col("valid") & F.col("user_key").isNotNull())
-    by_time = Window.partitionBy("user_key").orderBy("ts", "offset", "partition")
-    return (usable
-            .withColumn("valid_to", F.lead("ts").over(by_time))
+    usable = (profiles.where(F.col("valid") & F.col("user_key").isNotNull())
+              .withColumn("_b", F.date_trunc(bucket, "ts")))
+    in_bucket = Window.partitionBy("user_key", "_b").orderBy("ts", "offset", "partition")
+    rows = usable.withColumn("_next", F.lead("ts").over(in_bucket))
+    by_bucket = Window.partitionBy("user_key").orderBy("_b")
+    starts = (usable.groupBy("user_key", "_b").agg(F.min("ts").alias("_start"))
+              .withColumn("_next_start", F.lead("_start").over(by_bucket))
+              .select("user_key", "_b", "_next_start"))
+    return (rows.join(starts, ["user_key", "_b"])
             .where(~F.col("is_delete"))
             .select(F.col("user_key").alias("user_id"), "profile",
-                    F.col("ts").alias("valid_from"), "valid_to", "partition", "offset"))
+                    F.col("ts").alias("valid_from"),
+                    F.coalesce(F.col("_next"), F.col("_next_start")).alias("valid_to"),
+                    "partition", "offset"))
 
 
 def consumer_positions(commits: DataFrame) -> DataFrame:

@@ -52,15 +52,32 @@ def asof_join(records: DataFrame, versions: DataFrame, record_key: str, record_t
     return r.join(v, cond, how)
 
 
+# The left side's time bucket, part of the interval join's key; grouping by
+# it as well lets a later aggregation reuse the join's partitioning.
+LEFT_BUCKET = "_lb"
+
+
+def _bucket(ts: Column, width_seconds: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("long")
+
+
 def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                   left_ts: Column, right_ts: Column, window: dt.timedelta,
                   how: str = "inner") -> DataFrame:
     """Pair same-key rows whose times are at most ``window`` apart, either way.
 
     Both ends are inclusive. Every pair is emitted: repeats on either side
-    multiply.
+    multiply. The join key is the record key plus a time bucket one window
+    wide; each right row is offered to the three buckets it can match, so a
+    pair is found exactly once, a hot key is split by time across tasks, and
+    rows are only compared with rows of adjacent buckets instead of every row
+    of their key.
     """
     seconds = int(window.total_seconds())
     w = F.expr(f"INTERVAL {seconds} SECONDS")
-    cond = (left_key == right_key) & right_ts.between(left_ts - w, left_ts + w)
-    return left.join(right, cond, how)
+    left_b = left.withColumn(LEFT_BUCKET, _bucket(left_ts, seconds))
+    right_b = right.withColumn(
+        "_rb", F.explode(F.sequence(_bucket(right_ts, seconds) - 1, _bucket(right_ts, seconds) + 1)))
+    cond = ((left_key == right_key) & (F.col(LEFT_BUCKET) == F.col("_rb"))
+            & right_ts.between(left_ts - w, left_ts + w))
+    return left_b.join(right_b, cond, how)

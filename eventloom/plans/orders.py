@@ -202,6 +202,7 @@ def unpaid_orders(priced: DataFrame, payments: DataFrame,
     pairs = joins.interval_join(o, p, F.col("o.order_key"), F.col("p.order_key"),
                                 F.col("o.ts"), F.col("p.ts"), window, how="left")
     grouped = pairs.groupBy(
+        F.col(joins.LEFT_BUCKET),
         F.col("o.order_key").alias("order_id"), F.col("o.partition").alias("partition"),
         F.col("o.offset").alias("offset"), F.col("o.user_key").alias("user_key"),
         F.col("o.ts").alias("ts"), F.col("o.amount").alias("amount"),
