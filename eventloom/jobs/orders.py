@@ -73,10 +73,16 @@ class OrderRun(Run):
             F.col("order_key").isNotNull())
 
     def profiles(self) -> DataFrame:
-        return decode_profiles(self.table("profile_log"))
+        """Decoded profile records (valid flag kept), from the ingested table."""
+        if not hasattr(self, "_profiles"):
+            self._profiles = self.ingest("profile_log", decode_profiles)
+        return self.typed(self._profiles, PROFILE_DECODED)
 
     def discounts(self) -> DataFrame:
-        return changelog.discount_table(decode_discounts(self.table("discount_log")))
+        """The current discount table, from the ingested discount records."""
+        if not hasattr(self, "_discounts"):
+            self._discounts = self.ingest("discount_log", decode_discounts)
+        return changelog.discount_table(self.typed(self._discounts, DISCOUNT_DECODED))
 
     def with_profile(self) -> DataFrame:
         keyed = self.orders().where(F.col("user_key").isNotNull())

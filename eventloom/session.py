@@ -22,14 +22,21 @@ SESSION_SETTINGS = {
 
 
 def build_session(app_name: str = "eventloom", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs need."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs need.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode it is the memory of every task too.
+    """
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -74,11 +81,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be compared."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

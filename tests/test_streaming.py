@@ -7,17 +7,22 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.jobs import orders as order_jobs
 from eventloom.jobs import streams as stream_jobs
+from eventloom.jobs import topics as topic_jobs
 from eventloom.operators import changelog, decode
 from eventloom.operators.decode import decode_orders
-from eventloom.sources.tables import read_stream_dir, read_table
+from eventloom.sources import documents, topics
+from eventloom.sources.tables import CRAWL_REQUESTS, TASK_DOCUMENT, read_stream_dir, read_table
+from eventloom.streaming import consumers as stream_consumers
+from eventloom.streaming import crawl as stream_crawl
 from eventloom.streaming import enrich, ingest, pairs, tables
 from eventloom.streaming.runner import dropped_by_watermark
 
-from helpers import collect, envelope, land
+from helpers import at, collect, envelope, land
 
 
 def _slice_by_offset(tables_dir: str, name: str, landing: str, parts: int) -> list[str]:
@@ -171,3 +176,45 @@ def test_payment_behind_the_watermark_is_dropped_and_counted(spark, workdir):
     assert collect(got, "order_id", "payment_offset") == [("o1", 0), ("o2", 1)]
     assert dropped >= 1
     assert collect(spark.read.parquet(late_out), "side", "offset") == [("payment", 2)]
+
+
+def test_speed_consumer_stream_across_restarts_delivers_each_record_once(spark, workdir, sf001):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    base = read_table(spark, sf001, "consumer_offsets")
+    commits, delivered, ck = (os.path.join(workdir, n) for n in ("commits", "delivered", "ck"))
+    for path, part in _slice_by_offset(sf001, "speed_log", landing, 3):
+        pq.write_table(part, path)
+        stream_consumers.consume_speeds(spark, read_stream_dir(spark, landing, "speed_log"), base,
+                                        commits, delivered, ck, "speed-printer")
+    got = spark.read.parquet(delivered).select("partition", "offset")
+    expected = topic_jobs.deliver_speeds(spark, read_table(spark, sf001, "speed_log"), base,
+                                         os.path.join(workdir, "c2"), os.path.join(workdir, "d2"))
+    assert got.count() == got.distinct().count()
+    assert collect(got, "partition", "offset") == collect(expected, "partition", "offset")
+
+
+def test_crawl_submit_stream_finishes_a_half_done_batch(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    requests = [(i, at(i), f"/crawl?url=u{i}&pattern=p") for i in range(3)] + [(9, at(9), "/crawl")]
+    land(spark.createDataFrame(requests, CRAWL_REQUESTS), os.path.join(landing, "crawl_requests-0.parquet"))
+    base = spark.createDataFrame([], TASK_DOCUMENT)
+    store, topic_dir, outcomes, ck = (os.path.join(workdir, n) for n in ("store", "topic", "outcomes", "ck"))
+    os.makedirs(topic_dir)
+    blocker = os.path.join(topic_dir, "data")
+    # A file where the topic's data folder belongs makes the first publish fail
+    # after the tasks are stored.
+    with open(blocker, "w") as fh:
+        fh.write("not a folder")
+    with pytest.raises(Exception, match="could not save task"):
+        stream_crawl.submit_stream(spark, read_stream_dir(spark, landing, "crawl_requests"), base,
+                                   store, topic_dir, None, outcomes, ck)
+    assert documents.read_store(spark, base, store).count() == 3
+    os.remove(blocker)
+    stream_crawl.submit_stream(spark, read_stream_dir(spark, landing, "crawl_requests"), base,
+                               store, topic_dir, None, outcomes, ck)
+    assert documents.read_store(spark, base, store).count() == 3
+    assert topics.read_topic(spark, topic_dir).count() == 3
+    assert collect(spark.read.parquet(outcomes), "request_id", "status") == [
+        (0, 200), (1, 200), (2, 200), (9, 400)]
