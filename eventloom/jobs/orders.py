@@ -251,6 +251,12 @@ def unenriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.unenriched(run.orders(), run.profiles(), run.discounts())
 
 
+def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid payments that match no order record within 5 minutes, for reconciliation."""
+    run = OrderRun(spark, tables_dir, "orphan_payments")
+    return plan.orphan_payments(run.payments(), records.orders_by_order_id(run.orders()))
+
+
 def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced orders with no PAID payment within 5 minutes."""
     run = OrderRun(spark, tables_dir, "unpaid_orders")

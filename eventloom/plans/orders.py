@@ -212,3 +212,17 @@ def unpaid_orders(priced: DataFrame, payments: DataFrame,
     )
     return grouped.where(~F.col("_paid")).select(
         "partition", "offset", "order_id", "user_key", "ts", "amount", "payments_in_window")
+
+
+def orphan_payments(payments: DataFrame, orders_by_id: DataFrame,
+                    window: dt.timedelta = PAYMENT_WINDOW) -> DataFrame:
+    """Valid payments that no order record of their order id is within the window of.
+
+    An anti join on the same bucketed interval condition as the matching, so
+    a payment is orphaned exactly when it takes part in no pair. Columns:
+    partition, offset, order_key, ts, status.
+    """
+    p, o = payments.alias("p"), orders_by_id.alias("o")
+    unmatched = joins.interval_join(p, o, F.col("p.order_key"), F.col("o.order_key"),
+                                    F.col("p.ts"), F.col("o.ts"), window, how="left_anti")
+    return unmatched.select("partition", "offset", "order_key", "ts", "status")

@@ -162,3 +162,13 @@ def test_profile_merge_keeps_deletions_across_partitions(spark, workdir):
     assert merge.read_table(spark, store).count() == 0
     newer = late.unionByName(envelope(spark, [("u", "C", 1, 12, 3)]))
     assert collect(merge.merge_changes(spark, newer, store), "user_id", "profile") == [("u", "C")]
+
+
+def test_orphan_payments_match_model(spark, sf001):
+    orders = [o for o in model.decoded(sf001, "order_log", model.decode_order) if o["valid"]]
+    payments = [p for p in model.decoded(sf001, "payment_log", model.decode_payment)
+                if p["valid"] and p["order_key"] is not None]
+    matched = {(p["partition"], p["offset"]) for _o, p in model.pairs(orders, payments)}
+    expected = sorted((p["partition"], p["offset"]) for p in payments if (p["partition"], p["offset"]) not in matched)
+    got = collect(jobs.orphan_payments(spark, sf001), "partition", "offset")
+    assert got == expected and len(expected) > 0
