@@ -18,6 +18,18 @@ from eventloom.functions import jsontext as J
 RAW_COLUMNS = ["topic", "raw_key", "raw_value"]
 
 
+def _settle(decoded: DataFrame) -> DataFrame:
+    """Return the decoded rows through a one-row generator per record.
+
+    Filters on a decoder's output (``valid``, keys) would otherwise be pushed
+    below the decoding projection with every check copied into them: the JSON
+    work would run twice and the copied expressions grow too large for the JIT
+    to compile. Catalyst does not push filters on generated columns below the
+    generator, so the checks run once, inside the decoding stage.
+    """
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
+
+
 def _first_error(*checks: tuple[Column, str]) -> Column:
     """The message of the first failing check, or null when all pass."""
     return F.coalesce(*[F.when(failed, F.lit(message)) for failed, message in checks])
@@ -76,14 +88,14 @@ def decode_orders(log: DataFrame, raw: bool = False) -> DataFrame:
         (F.col("_amount").isNull(), "amount is missing or not a number"),
     )
     d = d.withColumn("error", error).withColumn("valid", F.col("error").isNull())
-    return d.select(
+    return _settle(d.select(
         "partition", "offset", "user_key", "ts",
         _keep("_order_id").alias("order_id"),
         _keep("_user").alias("user_id"),
         _keep("_products").alias("products"),
         _keep("_amount").alias("amount"),
         "valid", "error", *_raw_names(raw),
-    )
+    ))
 
 
 def decode_payments(log: DataFrame, raw: bool = False) -> DataFrame:
@@ -106,12 +118,12 @@ def decode_payments(log: DataFrame, raw: bool = False) -> DataFrame:
         (F.col("_status").isNull(), "status is missing or not a string"),
     )
     d = d.withColumn("error", error).withColumn("valid", F.col("error").isNull())
-    return d.select(
+    return _settle(d.select(
         "partition", "offset", "order_key", "ts",
         _keep("_order_id").alias("order_id"),
         _keep("_status").alias("status"),
         "valid", "error", *_raw_names(raw),
-    )
+    ))
 
 
 def decode_profiles(log: DataFrame, raw: bool = False) -> DataFrame:
@@ -123,7 +135,7 @@ def decode_profiles(log: DataFrame, raw: bool = False) -> DataFrame:
     text = J.utf8_text(F.col("value"))
     is_delete = F.col("value").isNull()
     valid = is_delete | text.isNotNull()
-    return log.select(
+    return _settle(log.select(
         "partition", "offset",
         F.col("key").cast("string").alias("user_key"),
         F.col("timestamp").alias("ts"),
@@ -132,7 +144,7 @@ def decode_profiles(log: DataFrame, raw: bool = False) -> DataFrame:
         valid.alias("valid"),
         F.when(~valid, F.lit("value is not UTF-8 text")).alias("error"),
         *_raw(raw),
-    )
+    ))
 
 
 def decode_discounts(log: DataFrame, raw: bool = False) -> DataFrame:
@@ -156,12 +168,12 @@ def decode_discounts(log: DataFrame, raw: bool = False) -> DataFrame:
         (F.col("_factor").isNull(), "amount is missing or not a number"),
     ))
     d = d.withColumn("error", error).withColumn("valid", F.col("error").isNull())
-    return d.select(
+    return _settle(d.select(
         "partition", "offset", "profile_key", "ts",
         _keep("_profile").alias("profile"),
         _keep("_factor").alias("factor"),
         "is_delete", "valid", "error", *_raw_names(raw),
-    )
+    ))
 
 
 def _boxed_int(raw_bytes: Column) -> Column:
@@ -191,8 +203,8 @@ def decode_speeds(log: DataFrame, raw: bool = False) -> DataFrame:
         (~F.col("_value_null") & F.col("speed").isNull(), "value is not a {\"value\": int} object"),
     )
     d = d.withColumn("error", error).withColumn("valid", F.col("error").isNull())
-    return d.select("partition", "offset", "ts", "car_id", "speed", "valid", "error",
-                    *_raw_names(raw))
+    return _settle(d.select("partition", "offset", "ts", "car_id", "speed", "valid", "error",
+                            *_raw_names(raw)))
 
 
 _TASK_KEY = r'^[ \t\n\r]*"(-?[0-9]+)"[ \t\n\r]*$'
@@ -231,7 +243,7 @@ def decode_tasks(log: DataFrame, raw: bool = False) -> DataFrame:
          "depth is not a 32-bit whole number"),
     )
     d = d.withColumn("error", error).withColumn("valid", F.col("error").isNull())
-    return d.select(
+    return _settle(d.select(
         "partition", "offset", "ts",
         _keep("_key").alias("task_key"),
         _keep("_id").alias("id"),
@@ -239,7 +251,7 @@ def decode_tasks(log: DataFrame, raw: bool = False) -> DataFrame:
         _keep("_pattern").alias("pattern"),
         _keep("_depth").alias("depth"),
         "valid", "error", *_raw_names(raw),
-    )
+    ))
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
