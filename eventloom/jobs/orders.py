@@ -57,32 +57,46 @@ def _segment(job: str, tables_dir: str) -> str:
 
 
 class OrderRun(Run):
-    """A run that ingests each order-side topic at most once."""
+    """A run over the order-side topics.
+
+    With ``materialize`` every topic is decoded once into a typed table and
+    its rejects are written (the order job's contract); otherwise the
+    decoders run inside the query plan, which saves the writes for jobs that
+    only return rows.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str, materialize: bool = False):
+        super().__init__(spark, tables_dir, job)
+        self.materialize = materialize
+        self._typed: dict[str, str] = {}
+
+    def _decoded(self, name: str, decoder, columns: list[str], valid_only: bool) -> DataFrame:
+        if self.materialize:
+            if name not in self._typed:
+                self._typed[name] = self.ingest(name, decoder)
+            return self.typed(self._typed[name], columns, valid_only=valid_only)
+        decoded = decoder(self.table(name))
+        if valid_only:
+            decoded = decoded.where(F.col("valid"))
+        return decoded.select(*columns)
 
     def orders(self) -> DataFrame:
         """Valid orders (null user keys included)."""
-        if not hasattr(self, "_orders"):
-            self._orders = self.ingest("order_log", decode_orders)
-        return self.typed(self._orders, records.ORDER_COLUMNS, valid_only=True)
+        return self._decoded("order_log", decode_orders, records.ORDER_COLUMNS, True)
 
     def payments(self) -> DataFrame:
         """Valid payments with a non-null key."""
-        if not hasattr(self, "_payments"):
-            self._payments = self.ingest("payment_log", decode_payments)
-        return self.typed(self._payments, PAYMENT_COLUMNS, valid_only=True).where(
+        return self._decoded("payment_log", decode_payments, PAYMENT_COLUMNS, True).where(
             F.col("order_key").isNotNull())
 
     def profiles(self) -> DataFrame:
-        """Decoded profile records (valid flag kept), from the ingested table."""
-        if not hasattr(self, "_profiles"):
-            self._profiles = self.ingest("profile_log", decode_profiles)
-        return self.typed(self._profiles, PROFILE_DECODED)
+        """Decoded profile records, with their valid flag."""
+        return self._decoded("profile_log", decode_profiles, PROFILE_DECODED, False)
 
     def discounts(self) -> DataFrame:
-        """The current discount table, from the ingested discount records."""
-        if not hasattr(self, "_discounts"):
-            self._discounts = self.ingest("discount_log", decode_discounts)
-        return changelog.discount_table(self.typed(self._discounts, DISCOUNT_DECODED))
+        """The current discount table."""
+        return changelog.discount_table(
+            self._decoded("discount_log", decode_discounts, DISCOUNT_DECODED, False))
 
     def with_profile(self) -> DataFrame:
         keyed = self.orders().where(F.col("user_key").isNotNull())
@@ -102,7 +116,7 @@ class OrderRun(Run):
 
 def orders_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order records as typed rows, invalid ones marked; rejects are written too."""
-    run = OrderRun(spark, tables_dir, "orders_decode")
+    run = Run(spark, tables_dir, "orders_decode")
     folder = run.ingest("order_log", decode_orders)
     return run.typed(folder, ORDER_DECODED)
 
@@ -229,7 +243,7 @@ def paid_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order job: discounted orders matched to PAID payments, published by order id."""
-    run = OrderRun(spark, tables_dir, "paid_orders")
+    run = OrderRun(spark, tables_dir, "paid_orders", materialize=True)
     result = run.write(run.paid(), "paid_orders")
     plan.publish_paid_orders(spark, result, run.path("topics/paid-orders"), _segment("paid_orders", tables_dir))
     return result
@@ -237,7 +251,7 @@ def paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def paid_orders_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The paid-orders topic after publishing this input's paid orders."""
-    run = OrderRun(spark, tables_dir, "paid_orders_publish")
+    run = OrderRun(spark, tables_dir, "paid_orders_publish", materialize=True)
     paid = run.write(run.paid(), "paid_orders")
     topic_dir = run.path("topics/paid-orders")
     segment = _segment("paid_orders", tables_dir)
