@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventloom.operators.changelog import latest_by_key
 from eventloom.operators.decode import decode_profiles
-from eventloom.session import path_exists
+from eventloom.session import empty_frame, one_row_frame, path_exists
 
 STATE_COLUMNS = ["user_id", "profile", "is_delete", "partition", "offset", "ts"]
 STATE_SCHEMA = ("user_id string, profile string, is_delete boolean, partition int, "
@@ -50,7 +50,7 @@ def current_version(spark: SparkSession, store_dir: str) -> int:
 
 def read_state(spark: SparkSession, store_dir: str, version: int) -> tuple[DataFrame, DataFrame]:
     if version == 0:
-        return spark.createDataFrame([], STATE_SCHEMA), spark.createDataFrame([], OFFSETS_SCHEMA)
+        return empty_frame(spark, STATE_SCHEMA), empty_frame(spark, OFFSETS_SCHEMA)
     base = _version_dir(store_dir, version)
     return (spark.read.schema(STATE_SCHEMA).parquet(f"{base}/state"),
             spark.read.schema(OFFSETS_SCHEMA).parquet(f"{base}/offsets"))
@@ -90,6 +90,6 @@ def merge_changes(spark: SparkSession, profile_log: DataFrame, store_dir: str) -
     target = _version_dir(store_dir, version + 1)
     merged_state.write.mode("overwrite").parquet(f"{target}/state")
     offsets.write.mode("overwrite").parquet(f"{target}/offsets")
-    spark.createDataFrame([(version + 1,)], "version long").write.mode("append").json(
+    one_row_frame(spark, {"version": version + 1}).write.mode("append").json(
         f"{store_dir.rstrip('/')}/_commits")
     return read_table(spark, store_dir)

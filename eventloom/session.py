@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Settings every job relies on. Duplicate JSON keys must keep the last value
 # (as the record codecs do), times are UTC, and AQE re-plans joins at runtime:
@@ -95,3 +97,14 @@ def path_size(spark: SparkSession, path: str) -> int:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return int(hpath.getFileSystem(conf).getContentSummary(hpath).getLength())
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty DataFrame with ``schema``, built in the JVM (no Python workers)."""
+    struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+
+
+def one_row_frame(spark: SparkSession, values: dict) -> DataFrame:
+    """A one-row DataFrame of literal values, built in the JVM."""
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])

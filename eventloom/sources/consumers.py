@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators.changelog import consumer_positions
-from eventloom.session import path_exists
+from eventloom.session import empty_frame, path_exists
 from eventloom.sources.tables import CONSUMER_OFFSETS
 
 COMMIT_COLUMNS = [f.name for f in CONSUMER_OFFSETS.fields]
@@ -71,7 +71,7 @@ def lag(positions: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
         part = log.select(F.lit(topic).alias("topic"), "partition", "offset")
         records = part if records is None else records.unionByName(part)
     if records is None:
-        return spark.createDataFrame([], "group_id string, topic string, partition int, "
+        return empty_frame(spark, "group_id string, topic string, partition int, "
                                      "committed_offset bigint, end_offset bigint, lag bigint")
     stats = records.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("_records"))

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventloom.operators import records
 from eventloom.operators.decode import decode_orders, decode_payments
 from eventloom.plans import orders as plan
-from eventloom.session import path_exists
+from eventloom.session import empty_frame, one_row_frame, path_exists
 from eventloom.streaming.runner import BATCH_COLUMN, batch_path, for_each_batch, write_batch
 
 GRACE = "24 hours"
@@ -78,8 +78,8 @@ def run_paid_orders(spark: SparkSession, priced_stream: DataFrame, payment_strea
 
 def write_progress(spark: SparkSession, query: StreamingQuery, path: str, dropped: int) -> None:
     """Record the rows a query dropped as late next to its output."""
-    spark.createDataFrame([(query.name or "query", dropped, json.dumps(query.lastProgress or {}, default=str))],
-                          "query string, rows_dropped_by_watermark long, last_progress string") \
+    one_row_frame(spark, {"query": query.name or "query", "rows_dropped_by_watermark": dropped,
+                          "last_progress": json.dumps(query.lastProgress or {}, default=str)}) \
         .write.mode("overwrite").json(path)
 
 
@@ -119,6 +119,6 @@ def late_records(spark: SparkSession, order_stream: DataFrame, payment_stream_ra
 
 def _marks_before(spark: SparkSession, marks_dir: str, batch_id: int) -> DataFrame:
     if not path_exists(spark, marks_dir):
-        return spark.createDataFrame([], "side string, max_ts timestamp")
+        return empty_frame(spark, "side string, max_ts timestamp")
     return (spark.read.parquet(marks_dir).where(F.col(BATCH_COLUMN) < batch_id)
             .select("side", "max_ts"))
