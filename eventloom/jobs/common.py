@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.session import apply_settings, new_run_dir, path_size
-from eventloom.sources.ingest import read_decoded, write_decoded, write_rejects
+from eventloom.operators.decode import rejects
+from eventloom.sources.ingest import read_decoded, read_ingested_invalid, write_decoded, write_rejects
 from eventloom.sources.tables import read_table, table_path
 
 # Inputs smaller than this are not worth a shuffle to spread them.
@@ -51,6 +52,15 @@ class Run:
             write_rejects(self.spark, out, self.path("rejects"))
         return out
 
+    def write_rejects_of(self, folders: list[str]) -> None:
+        """Write the invalid records of several ingested topics to the rejects table in one job."""
+        every = None
+        for folder in folders:
+            invalid = rejects(read_ingested_invalid(self.spark, folder))
+            every = invalid if every is None else every.unionByName(invalid)
+        if every is not None:
+            every.write.mode("overwrite").partitionBy("topic").parquet(self.path("rejects"))
+
     def typed(self, folder: str, columns: list[str], valid_only: bool = False) -> DataFrame:
         return read_decoded(self.spark, folder, columns, valid_only=valid_only)
 

@@ -73,7 +73,7 @@ class OrderRun(Run):
     def _decoded(self, name: str, decoder, columns: list[str], valid_only: bool) -> DataFrame:
         if self.materialize:
             if name not in self._typed:
-                self._typed[name] = self.ingest(name, decoder)
+                self._typed[name] = self.ingest(name, decoder, rejects=False)
             return self.typed(self._typed[name], columns, valid_only=valid_only)
         decoded = decoder(self.table(name))
         if valid_only:
@@ -98,6 +98,10 @@ class OrderRun(Run):
         return changelog.discount_table(
             self._decoded("discount_log", decode_discounts, DISCOUNT_DECODED, False))
 
+    def write_rejects(self) -> None:
+        """The rejects of every topic this run ingested, in one job."""
+        self.write_rejects_of(list(self._typed.values()))
+
     def with_profile(self) -> DataFrame:
         keyed = self.orders().where(F.col("user_key").isNotNull())
         return plan.orders_with_profile(keyed, self.profiles())
@@ -245,6 +249,7 @@ def paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order job: discounted orders matched to PAID payments, published by order id."""
     run = OrderRun(spark, tables_dir, "paid_orders", materialize=True)
     result = run.write(run.paid(), "paid_orders")
+    run.write_rejects()
     plan.publish_paid_orders(spark, result, run.path("topics/paid-orders"), _segment("paid_orders", tables_dir))
     return result
 
@@ -253,6 +258,7 @@ def paid_orders_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The paid-orders topic after publishing this input's paid orders."""
     run = OrderRun(spark, tables_dir, "paid_orders_publish", materialize=True)
     paid = run.write(run.paid(), "paid_orders")
+    run.write_rejects()
     topic_dir = run.path("topics/paid-orders")
     segment = _segment("paid_orders", tables_dir)
     plan.publish_paid_orders(spark, paid, topic_dir, segment)

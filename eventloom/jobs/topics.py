@@ -9,7 +9,7 @@ from eventloom.functions import jsontext as J
 from eventloom.jobs.common import Run
 from eventloom.operators import changelog
 from eventloom.operators.decode import (decode_discounts, decode_orders, decode_payments,
-                                        decode_profiles, decode_speeds, decode_tasks)
+                                        decode_profiles, decode_speeds, decode_tasks, rejects)
 from eventloom.sources import consumers, topics
 from eventloom.sources.ingest import read_rejects
 
@@ -80,12 +80,16 @@ def speeds_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every undecodable record of every topic, with its raw bytes, in one table.
 
-    The table is partitioned by topic and each topic's partition is replaced
-    whole on rerun, so reruns never duplicate a reject.
+    All six topics are decoded in one plan and written in one job. The table
+    is partitioned by topic and each topic's partition is replaced whole on
+    rerun, so reruns never duplicate a reject.
     """
     run = Run(spark, tables_dir, "decode_rejects")
+    every = None
     for name, decoder in DECODERS.items():
-        run.ingest(name, decoder)
+        invalid = rejects(decoder(run.table(name), raw=True))
+        every = invalid if every is None else every.unionByName(invalid)
+    every.write.mode("overwrite").partitionBy("topic").parquet(run.path("rejects"))
     return read_rejects(spark, run.path("rejects"))
 
 

@@ -43,14 +43,18 @@ def read_decoded(spark: SparkSession, out_dir: str, columns: list[str],
     return df.select(*columns)
 
 
+def read_ingested_invalid(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The invalid records of an ingested topic, raw bytes included."""
+    return _read(spark, out_dir).where(~F.col("valid"))
+
+
 def write_rejects(spark: SparkSession, out_dir: str, rejects_dir: str) -> None:
     """Write an ingested topic's invalid records to the rejects table.
 
     The table is partitioned by topic and each topic's partition is replaced
     as a whole, so rerunning an ingest never duplicates its rejects.
     """
-    invalid = _read(spark, out_dir).where(~F.col("valid"))
-    rejects(invalid).write.mode("overwrite").partitionBy("topic").parquet(rejects_dir)
+    rejects(read_ingested_invalid(spark, out_dir)).write.mode("overwrite").partitionBy("topic").parquet(rejects_dir)
 
 
 def read_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:

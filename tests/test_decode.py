@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from eventloom.jobs import topics as topic_jobs
 from eventloom.operators import decode
 from eventloom.sources.tables import read_table
 
@@ -163,3 +164,20 @@ def test_other_topics_match_model(spark, request, folder):
             for c in cols:
                 if e["valid"] or c == "valid" or c.endswith("_key") or c == "is_delete":
                     assert got[k][c] == e.get(c), (name, k, c, got[k], e)
+
+
+def test_rejects_table_holds_every_invalid_record_once(spark, sf001):
+    names = {"order_log": model.decode_order, "payment_log": model.decode_payment,
+             "profile_log": model.decode_profile, "discount_log": model.decode_discount,
+             "speed_log": model.decode_speed, "task_log": model.decode_task}
+    expected = set()
+    for name, decoder in names.items():
+        raw = {(r["partition"], r["offset"]): r for r in model.rows(sf001, name)}
+        for d in model.decoded(sf001, name, decoder):
+            if not d["valid"]:
+                r = raw[(d["partition"], d["offset"])]
+                expected.add((r["topic"], r["partition"], r["offset"], r["key"], r["value"]))
+    got = topic_jobs.decode_rejects(spark, sf001).collect()
+    assert len(got) == len(expected)
+    assert {(r["topic"], r["partition"], r["offset"], r["raw_key"], r["raw_value"]) for r in got} == expected
+    assert all(r["reason"] for r in got)
