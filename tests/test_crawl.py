@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventloom.jobs import crawl as jobs
 from eventloom.operators import changelog, crawl
 from eventloom.plans import crawl as plan
-from eventloom.sources import documents, topics
+from eventloom.sources import consumers, documents, topics
 from eventloom.sources.tables import CRAWL_REQUESTS, FETCHED_PAGES, TASK_DOCUMENT
 
 from helpers import at, collect
@@ -213,3 +213,17 @@ def test_task_runner_processes_from_position_and_commits(spark, sf001):
     expected = [(r["partition"], r["offset"]) for r in model.rows(sf001, "task_log")
                 if r["offset"] >= start.get(r["partition"], (None, 0))[1]]
     assert collect(first, "partition", "offset") == sorted(expected)
+
+
+def test_task_runner_second_run_over_same_table_returns_nothing(spark, workdir, sf001):
+    log = spark.read.parquet(f"{sf001}/task_log.parquet")
+    base = spark.read.parquet(f"{sf001}/consumer_offsets.parquet")
+    latest = changelog.latest_fetches(spark.read.parquet(f"{sf001}/fetched_pages.parquet"))
+    commits = os.path.join(workdir, "commits")
+    for expected_empty in (False, True):
+        positions = consumers.positions_from(spark, base, commits)
+        out = os.path.join(workdir, f"out-{expected_empty}")
+        plan.run_tasks(spark, log, positions, latest).write.parquet(out)
+        checked = spark.read.parquet(out)
+        assert (checked.count() == 0) is expected_empty
+        consumers.commit(spark, checked, commits, plan.TASK_RUNNER_GROUP, plan.TASK_TOPIC)
