@@ -63,7 +63,7 @@ def _bucket(ts: Column, width_seconds: int) -> Column:
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                   left_ts: Column, right_ts: Column, window: dt.timedelta,
-                  how: str = "inner") -> DataFrame:
+                  how: str = "inner", bucketed: bool = True) -> DataFrame:
     """Pair same-key rows whose times are at most ``window`` apart, either way.
 
     Both ends are inclusive. Every pair is emitted: repeats on either side

@@ -82,11 +82,11 @@ def price_orders(order_log: DataFrame, profile_log: DataFrame, discount_log: Dat
 
 
 def order_payment_pairs(orders_by_id: DataFrame, payments: DataFrame,
-                        window: dt.timedelta = PAYMENT_WINDOW) -> DataFrame:
+                        window: dt.timedelta = PAYMENT_WINDOW, bucketed: bool = True) -> DataFrame:
     """Every (order record, payment record) pair of one order id within the window."""
     o, p = orders_by_id.alias("o"), payments.alias("p")
     pairs = joins.interval_join(o, p, F.col("o.order_key"), F.col("p.order_key"),
-                                F.col("o.ts"), F.col("p.ts"), window)
+                                F.col("o.ts"), F.col("p.ts"), window, bucketed=bucketed)
     return pairs.select(
         F.col("o.partition").alias("order_partition"), F.col("o.offset").alias("order_offset"),
         F.col("p.partition").alias("payment_partition"), F.col("p.offset").alias("payment_offset"),
@@ -133,12 +133,12 @@ def match_paid(priced: DataFrame, payments: DataFrame,
 
 
 def match_paid_by_id(orders_by_id: DataFrame, payments: DataFrame,
-                     window: dt.timedelta = PAYMENT_WINDOW) -> DataFrame:
+                     window: dt.timedelta = PAYMENT_WINDOW, bucketed: bool = True) -> DataFrame:
     """Pair orders already keyed by order id with PAID payments in the window."""
     o = orders_by_id.alias("o")
     p = payments.where(F.col("status") == PAID).alias("p")
     pairs = joins.interval_join(o, p, F.col("o.order_key"), F.col("p.order_key"),
-                                F.col("o.ts"), F.col("p.ts"), window)
+                                F.col("o.ts"), F.col("p.ts"), window, bucketed=bucketed)
     return pairs.select(
         F.col("o.partition").alias("order_partition"), F.col("o.offset").alias("order_offset"),
         F.col("p.partition").alias("payment_partition"), F.col("p.offset").alias("payment_offset"),

@@ -46,8 +46,8 @@ def pair_stream(orders_by_id: DataFrame, payments: DataFrame, paid_only: bool =
     o = orders_by_id.withWatermark("ts", GRACE)
     p = payments.withWatermark("ts", GRACE)
     if paid_only:
-        return plan.match_paid_by_id(o, p)
-    return plan.order_payment_pairs(o, p)
+        return plan.match_paid_by_id(o, p, bucketed=False)
+    return plan.order_payment_pairs(o, p, bucketed=False)
 
 
 def run_pairs(spark: SparkSession, order_stream: DataFrame, payment_stream_raw: DataFrame,
