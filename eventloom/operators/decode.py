@@ -214,8 +214,10 @@ def decode_tasks(log: DataFrame, raw: bool = False) -> DataFrame:
     """Crawl-task records: the key is the task id as a JSON string (``"17"``),
     the value ``{"id", "url", "pattern", "depth"}`` with ``depth`` optional.
 
-    Returns every record with ``valid`` and ``error``; ``read_tasks_strict``
-    fails on any invalid one. A key that disagrees with ``id`` is not an error.
+    Returns every record with ``valid`` (key and value decode), ``error`` and
+    ``value_valid`` (the value decodes, whatever the key); the task fields are
+    kept whenever the value decodes. ``strict`` fails on any invalid record.
+    A key that disagrees with ``id`` is not an error.
     """
     key_text = J.utf8_text(F.col("key"))
     d = _with_doc(log).select(
@@ -230,10 +232,12 @@ def decode_tasks(log: DataFrame, raw: bool = False) -> DataFrame:
         J.field(F.col("_doc"), "depth").alias("_depthv"),
     )
     d = d.withColumn("_id", J.as_long(F.col("_idv"))).withColumn("_depth", J.as_int(F.col("_depthv")))
-    error = _first_error(
+    key_error = _first_error(
         (F.col("_key_null"), "null key"),
         (F.col("_key").isNull() | F.col("_key").try_cast("long").isNull(),
          "key is not a JSON string holding a task id"),
+    )
+    value_error = _first_error(
         (F.col("_value_null"), "null value"),
         *_value_checks(),
         (F.col("_id").isNull(), "id is missing or not a 64-bit whole number"),
@@ -242,15 +246,19 @@ def decode_tasks(log: DataFrame, raw: bool = False) -> DataFrame:
         (~J.is_null_or_absent(F.col("_depthv")) & F.col("_depth").isNull(),
          "depth is not a 32-bit whole number"),
     )
-    d = d.withColumn("error", error).withColumn("valid", F.col("error").isNull())
+    d = (d.withColumn("_key_error", key_error).withColumn("_value_error", value_error)
+          .withColumn("error", F.coalesce(F.col("_key_error"), F.col("_value_error")))
+          .withColumn("valid", F.col("error").isNull())
+          .withColumn("value_valid", F.col("_value_error").isNull()))
+    in_value = F.col("value_valid")
     return _settle(d.select(
         "partition", "offset", "ts",
-        _keep("_key").alias("task_key"),
-        _keep("_id").alias("id"),
-        _keep("_url").alias("url"),
-        _keep("_pattern").alias("pattern"),
-        _keep("_depth").alias("depth"),
-        "valid", "error", *_raw_names(raw),
+        F.when(F.col("_key_error").isNull(), F.col("_key")).alias("task_key"),
+        F.when(in_value, F.col("_id")).alias("id"),
+        F.when(in_value, F.col("_url")).alias("url"),
+        F.when(in_value, F.col("_pattern")).alias("pattern"),
+        F.when(in_value, F.col("_depth")).alias("depth"),
+        "valid", "error", "value_valid", *_raw_names(raw),
     ))
 
 

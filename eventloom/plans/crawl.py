@@ -35,8 +35,8 @@ def encode_tasks(docs: DataFrame) -> DataFrame:
 
 
 def published_tasks(task_log: DataFrame) -> DataFrame:
-    """Task records that decode, with their record position and time."""
-    return decode_tasks(task_log).where(F.col("valid")).select(
+    """Task records whose value decodes (whatever their key), with position and time."""
+    return decode_tasks(task_log).where(F.col("value_valid")).select(
         "partition", "offset", "ts", "task_key", *TASK_FIELDS)
 
 

@@ -150,16 +150,19 @@ def decode_speed(r: dict) -> dict:
 
 
 def decode_task(r: dict) -> dict:
-    out = {"partition": r["partition"], "offset": r["offset"], "ts": r["timestamp"], "valid": False}
-    if r["key"] is None or r["value"] is None:
-        return out
-    try:
-        key = json.loads(r["key"].decode("utf-8"))
-    except (UnicodeDecodeError, ValueError):
-        return out
-    if not (is_str(key) and INTEGER_TEXT.match(key) and INT64[0] <= int(key) <= INT64[1]):
-        return out
-    doc = json_object(r["value"])
+    """valid: key and value decode; value_valid: the value decodes."""
+    out = {"partition": r["partition"], "offset": r["offset"], "ts": r["timestamp"],
+           "valid": False, "value_valid": False}
+    key_ok = False
+    if r["key"] is not None:
+        try:
+            key = json.loads(r["key"].decode("utf-8"))
+            key_ok = is_str(key) and bool(INTEGER_TEXT.match(key)) and INT64[0] <= int(key) <= INT64[1]
+        except (UnicodeDecodeError, ValueError):
+            key_ok = False
+    if key_ok:
+        out["task_key"] = key
+    doc = json_object(r["value"]) if r["value"] is not None else INVALID
     if doc is INVALID:
         return out
     task_id = whole(doc.get("id"), INT64, allow_text=False)
@@ -169,7 +172,8 @@ def decode_task(r: dict) -> dict:
         return out
     if depth_raw is not None and depth is None:
         return out
-    out.update(valid=True, task_key=key, id=task_id, url=doc["url"], pattern=doc["pattern"], depth=depth)
+    out.update(value_valid=True, valid=key_ok, id=task_id, url=doc["url"], pattern=doc["pattern"],
+               depth=depth)
     return out
 
 

@@ -114,11 +114,13 @@ def test_tasks_encode_as_compact_json(spark):
     assert rows[0]["value"] == b'{"id":1,"url":"u","pattern":"p","depth":null}'
 
 
-def test_unpublished_and_republish_reconcile(spark, workdir, sf001):
-    docs = spark.read.parquet(f"{sf001}/task_store.parquet")
-    log = spark.read.parquet(f"{sf001}/task_log.parquet")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_unpublished_and_republish_reconcile(spark, request, workdir, folder):
+    tables_dir = request.getfixturevalue(folder)
+    docs = spark.read.parquet(f"{tables_dir}/task_store.parquet")
+    log = spark.read.parquet(f"{tables_dir}/task_log.parquet")
     missing = plan.unpublished(docs, log)
-    expected_missing = _unpublished_model(sf001)
+    expected_missing = _unpublished_model(tables_dir)
     assert collect(missing, "oid") == sorted((o,) for o in expected_missing)
     topic_dir = os.path.join(workdir, "topic")
     appended = plan.republish(spark, docs, log, topic_dir, "r1")
@@ -136,7 +138,7 @@ def test_unpublished_and_republish_reconcile(spark, workdir, sf001):
 def _unpublished_model(tables_dir):
     published = set()
     for t in model.decoded(tables_dir, "task_log", model.decode_task):
-        if t["valid"]:
+        if t["value_valid"]:
             published.add((t["id"], t["url"], t["pattern"], t["depth"]))
     return [d["oid"] for d in model.rows(tables_dir, "task_store")
             if d["url"] is not None and d["pattern"] is not None
@@ -227,3 +229,16 @@ def test_task_runner_second_run_over_same_table_returns_nothing(spark, workdir,
         checked = spark.read.parquet(out)
         assert (checked.count() == 0) is expected_empty
         consumers.commit(spark, checked, commits, plan.TASK_RUNNER_GROUP, plan.TASK_TOPIC)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_task_get_matches_model(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    ids = {t["id"] for t in model.decoded(tables_dir, "task_log", model.decode_task) if t["value_valid"]}
+    first = {}
+    for d in model.rows(tables_dir, "task_store"):
+        if d["id"] in ids and (d["id"] not in first or d["oid"] < first[d["id"]]["oid"]):
+            first[d["id"]] = d
+    expected = sorted((i, first[i]["oid"] if i in first else None) for i in ids)
+    got = collect(jobs.task_get(spark, tables_dir), "id", "oid")
+    assert got == expected

@@ -154,7 +154,8 @@ def test_other_topics_match_model(spark, request, folder):
         ("profile_log", decode.decode_profiles, model.decode_profile, ["valid", "profile", "is_delete", "user_key"]),
         ("discount_log", decode.decode_discounts, model.decode_discount, ["valid", "profile", "factor", "is_delete"]),
         ("speed_log", decode.decode_speeds, model.decode_speed, ["valid", "car_id", "speed"]),
-        ("task_log", decode.decode_tasks, model.decode_task, ["valid", "id", "url", "pattern", "depth", "task_key"]),
+        ("task_log", decode.decode_tasks, model.decode_task,
+         ["valid", "value_valid", "id", "url", "pattern", "depth", "task_key"]),
     ]
     for name, spark_decoder, model_decoder, cols in checks:
         expected = {(d["partition"], d["offset"]): d for d in model.decoded(tables_dir, name, model_decoder)}
@@ -162,7 +163,8 @@ def test_other_topics_match_model(spark, request, folder):
         assert got.keys() == expected.keys(), name
         for k, e in expected.items():
             for c in cols:
-                if e["valid"] or c == "valid" or c.endswith("_key") or c == "is_delete":
+                if e["valid"] or e.get("value_valid") or c in ("valid", "value_valid", "is_delete") \
+                        or c.endswith("_key"):
                     assert got[k][c] == e.get(c), (name, k, c, got[k], e)
 
 
