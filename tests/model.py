@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import urllib.parse
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -259,3 +260,98 @@ def paid_orders(tables_dir: str) -> list[tuple]:
     priced = priced_orders(tables_dir)
     payments = decoded(tables_dir, "payment_log", decode_payment)
     return [(o, p) for o, p in pairs(priced, payments) if p["status"] == "PAID"]
+
+
+# Crawl requests and pages --------------------------------------------------
+
+BAD_ESCAPE = re.compile(r"%(?![0-9A-Fa-f]{2})")
+INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
+
+
+def _percent_decode(raw: str):
+    if BAD_ESCAPE.search(raw):
+        return None
+    try:
+        return urllib.parse.unquote_plus(raw, errors="strict")
+    except UnicodeDecodeError:
+        return None
+
+
+def validate_request(uri: str) -> dict:
+    """valid, url, pattern, depth and, for rejects, whether a required parameter is missing."""
+    params: dict[str, list] = defaultdict(list)
+    if "?" in uri:
+        for part in uri.split("?", 1)[1].split("&"):
+            if not part:
+                continue
+            name_raw, _, value_raw = part.partition("=")
+            name = _percent_decode(name_raw)
+            if name is not None:
+                params[name].append(_percent_decode(value_raw))
+    out = {"valid": False, "url": None, "pattern": None, "depth": None, "missing": None}
+    for name in ("url", "pattern"):
+        values = params.get(name, [])
+        if not values:
+            out["missing"] = name
+            return out
+        if len(values) > 1 or values[0] is None:
+            return out
+    depth = None
+    if "depth" in params:
+        values = params["depth"]
+        if len(values) > 1 or values[0] is None or not INT_TEXT.match(values[0]):
+            return out
+        depth = int(values[0])
+        if not INT32[0] <= depth <= INT32[1]:
+            return out
+    out.update(valid=True, url=params["url"][0], pattern=params["pattern"][0], depth=depth)
+    return out
+
+
+def latest_pages(tables_dir: str) -> dict[str, dict]:
+    latest: dict[str, dict] = {}
+    for p in rows(tables_dir, "fetched_pages"):
+        cur = latest.get(p["url"])
+        if cur is None or (p["fetched_at"], p["fetch_id"]) > (cur["fetched_at"], cur["fetch_id"]):
+            latest[p["url"]] = p
+    for p in latest.values():
+        p["ok"] = p["status"] == 200 and p["body"] is not None
+    return latest
+
+
+def page_status(pages: dict[str, dict], url: str, pattern: str) -> tuple[int, int | None]:
+    page = pages.get(url)
+    if page is None:
+        return 500, None
+    if not page["ok"]:
+        return 500, page["fetch_id"]
+    return (200 if pattern in page["body"] else 404), page["fetch_id"]
+
+
+def crawl_to_depth(tables_dir: str) -> set[tuple]:
+    pages = latest_pages(tables_dir)
+    links = {u: re.findall(r'href="([^"]*)"', p["body"]) for u, p in pages.items() if p["ok"]}
+    out = set()
+    for d in rows(tables_dir, "task_store"):
+        if d["url"] is None or d["pattern"] is None:
+            continue
+        depth = 0 if d["depth"] is None else d["depth"]
+        if depth < 0:
+            continue
+        hops = {d["url"]: 0}
+        frontier = [d["url"]]
+        for hop in range(depth):
+            nxt = []
+            for u in frontier:
+                for v in links.get(u, []):
+                    if v not in hops:
+                        hops[v] = hop + 1
+                        nxt.append(v)
+            frontier = nxt
+            if not frontier:
+                break
+        for u, h in hops.items():
+            page = pages.get(u)
+            if page is not None and page["ok"] and d["pattern"] in page["body"]:
+                out.add((d["oid"], u, h))
+    return out
