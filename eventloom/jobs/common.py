@@ -59,7 +59,8 @@ class Run:
             invalid = rejects(read_ingested_invalid(self.spark, folder))
             every = invalid if every is None else every.unionByName(invalid)
         if every is not None:
-            every.write.mode("overwrite").partitionBy("topic").parquet(self.path("rejects"))
+            (every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("topic").parquet(self.path("rejects")))
 
     def typed(self, folder: str, columns: list[str], valid_only: bool = False) -> DataFrame:
         return read_decoded(self.spark, folder, columns, valid_only=valid_only)

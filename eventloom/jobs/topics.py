@@ -89,7 +89,8 @@ def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, decoder in DECODERS.items():
         invalid = rejects(decoder(run.table(name), raw=True))
         every = invalid if every is None else every.unionByName(invalid)
-    every.write.mode("overwrite").partitionBy("topic").parquet(run.path("rejects"))
+    (every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic").parquet(run.path("rejects")))
     return read_rejects(spark, run.path("rejects"))
 
 

@@ -54,7 +54,9 @@ def write_rejects(spark: SparkSession, out_dir: str, rejects_dir: str) -> None:
     The table is partitioned by topic and each topic's partition is replaced
     as a whole, so rerunning an ingest never duplicates its rejects.
     """
-    rejects(read_ingested_invalid(spark, out_dir)).write.mode("overwrite").partitionBy("topic").parquet(rejects_dir)
+    (rejects(read_ingested_invalid(spark, out_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic").parquet(rejects_dir))
 
 
 def read_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
