@@ -16,7 +16,7 @@ from eventloom.jobs import topics as topic_jobs
 from eventloom.operators import changelog, decode
 from eventloom.operators.decode import decode_orders
 from eventloom.sources import documents, topics
-from eventloom.sources.tables import CRAWL_REQUESTS, TASK_DOCUMENT, read_stream_dir, read_table
+from eventloom.sources.tables import CRAWL_REQUESTS, ENVELOPE, TASK_DOCUMENT, read_stream_dir, read_table
 from eventloom.streaming import consumers as stream_consumers
 from eventloom.streaming import crawl as stream_crawl
 from eventloom.streaming import enrich, ingest, pairs, tables
@@ -218,3 +218,20 @@ def test_crawl_submit_stream_finishes_a_half_done_batch(spark, workdir):
     assert topics.read_topic(spark, topic_dir).count() == 3
     assert collect(spark.read.parquet(outcomes), "request_id", "status") == [
         (0, 200), (1, 200), (2, 200), (9, 400)]
+
+
+def test_discount_change_applies_to_later_micro_batches_only(spark, workdir):
+    order = '{"orderId":"o%d","user":"u","products":[],"amount":100}'
+    ld_o, ld_p, ld_d = (os.path.join(workdir, n) for n in ("o", "p", "d"))
+    for d in (ld_o, ld_p, ld_d):
+        os.makedirs(d)
+    history, out, ck = (os.path.join(workdir, n) for n in ("history", "out", "ck"))
+    land(envelope(spark, [("u", "GOLD", 0, 0, 0)]), os.path.join(ld_p, "profile_log-0.parquet"))
+    discounts = [('{"profile":"GOLD","amount":0.9}', 0), ('{"profile":"GOLD","amount":0.5}', 1)]
+    for i, (value, offset) in enumerate(discounts):
+        land(envelope(spark, [("GOLD", value, 0, offset, offset)]), os.path.join(ld_d, f"discount_log-{i}.parquet"))
+        land(envelope(spark, [("u", order % i, 0, i, 100 + i)]), os.path.join(ld_o, f"order_log-{i}.parquet"))
+        enrich.enrich_stream(spark, read_stream_dir(spark, ld_o, "order_log"),
+                             read_stream_dir(spark, ld_p, "profile_log"), history, out, ck,
+                             discounts=lambda: spark.read.schema(ENVELOPE).parquet(ld_d), price=True)
+    assert collect(spark.read.parquet(out), "order_id", "amount") == [("o0", 90.0), ("o1", 50.0)]
