@@ -57,13 +57,23 @@ def commit(spark: SparkSession, delivered: DataFrame, commits_dir: str, group: s
     rows.write.mode("append").parquet(commits_dir)
 
 
-def lag(positions: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
+# Offsets per histogram bucket when counting unread records.
+LAG_BUCKET = 1 << 20
+
+
+def lag(positions: DataFrame, logs: dict[str, DataFrame], bucket: int = LAG_BUCKET) -> DataFrame:
     """Unread records per group and topic partition, for the topics in ``logs``.
 
     One row per position on those topics, plus one (committed_offset null,
     lag = every record) for each partition of a topic on which a group has
     committed elsewhere but not there. end_offset is the partition's greatest
     offset plus one. Offsets have gaps, so lag counts records.
+
+    The count is exact without pairing every record with every group: a
+    histogram of records per (partition, offset bucket) answers the whole
+    buckets after a position, and only the records of the position's own
+    bucket are compared with it (a replicated probe of at most groups x
+    partitions positions).
     """
     spark = positions.sparkSession
     records = None
@@ -72,9 +82,12 @@ def lag(positions: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
         records = part if records is None else records.unionByName(part)
     if records is None:
         return empty_frame(spark, "group_id string, topic string, partition int, "
-                                     "committed_offset bigint, end_offset bigint, lag bigint")
-    stats = records.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("_records"))
+                                  "committed_offset bigint, end_offset bigint, lag bigint")
+    records = records.withColumn("_b", F.floor(F.col("offset") / F.lit(bucket)))
+    hist = records.groupBy("topic", "partition", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_max"))
+    stats = hist.groupBy("topic", "partition").agg(
+        (F.max("_max") + 1).alias("end_offset"), F.sum("_n").alias("_records"))
     known = positions.where(F.col("topic").isin(list(logs))).select(
         "group_id", "topic", "partition", "committed_offset")
     groups = known.select("group_id", "topic").distinct()
@@ -82,16 +95,22 @@ def lag(positions: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
                .join(known, ["group_id", "topic", "partition"], "left_anti")
                .select("group_id", "topic", "partition", F.lit(None).cast("long").alias("committed_offset")))
     wanted = known.unionByName(missing)
-    # Positions are at most groups x partitions rows; each record meets the
-    # positions of its own partition only.
-    behind = (records.join(F.broadcast(wanted.where(F.col("committed_offset").isNotNull())),
-                           ["topic", "partition"])
-              .where(F.col("offset") >= F.col("committed_offset"))
-              .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_behind")))
+    committed = (wanted.where(F.col("committed_offset").isNotNull())
+                 .withColumn("_pb", F.floor(F.col("committed_offset") / F.lit(bucket))))
+    whole_buckets = (committed.join(hist, ["topic", "partition"])
+                     .where(F.col("_b") > F.col("_pb"))
+                     .groupBy("group_id", "topic", "partition").agg(F.sum("_n").alias("_after")))
+    # Positions are at most groups x partitions rows, so they are replicated;
+    # a record meets only the positions whose bucket is its own.
+    probe = F.broadcast(committed.withColumnRenamed("_pb", "_b"))
+    in_bucket = (records.join(probe, ["topic", "partition", "_b"])
+                 .where(F.col("offset") >= F.col("committed_offset"))
+                 .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_within")))
     result = (wanted.join(stats, ["topic", "partition"], "left")
-              .join(behind, ["group_id", "topic", "partition"], "left"))
+              .join(whole_buckets, ["group_id", "topic", "partition"], "left")
+              .join(in_bucket, ["group_id", "topic", "partition"], "left"))
     lag_col = (F.when(F.col("committed_offset").isNull(), F.coalesce(F.col("_records"), F.lit(0)))
-                .otherwise(F.coalesce(F.col("_behind"), F.lit(0))))
+                .otherwise(F.coalesce(F.col("_after"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))))
     return result.select("group_id", "topic", "partition", "committed_offset", "end_offset",
                          lag_col.cast("long").alias("lag"))
 

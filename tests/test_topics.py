@@ -12,7 +12,7 @@ from eventloom.jobs import orders as order_jobs
 from eventloom.jobs import topics as topic_jobs
 from eventloom.operators import changelog
 from eventloom.plans import orders as plan
-from eventloom.sources import topics
+from eventloom.sources import consumers, topics
 from eventloom.sources.tables import CONSUMER_OFFSETS, read_table
 
 from helpers import at, collect, envelope
@@ -154,3 +154,14 @@ def test_paid_orders_publish_is_keyed_json_and_rerun_adds_nothing(spark, sf0001,
     assert list(value) == ["orderId", "user", "products", "amount"]
     assert row["key"].decode("utf-8") == value["orderId"]
     _check_dense(topic)
+
+
+def test_lag_with_narrow_buckets_counts_exactly(spark):
+    log = envelope(spark, [("k", "v", p, o, 0) for p in (0, 1) for o in (0, 1, 5, 6, 9, 14, 15, 40)])
+    base = _commits(spark, [("g", "t", 0, 6, at(0), None), ("g", "t", 1, 0, at(0), None),
+                            ("h", "t", 0, 41, at(0), None), ("h", "t", 0, 15, at(1), None)])
+    positions = changelog.consumer_positions(base)
+    for width in (1, 3, 7, 1 << 20):
+        got = collect(consumers.lag(positions, {"t": log}, bucket=width),
+                      "group_id", "partition", "committed_offset", "end_offset", "lag")
+        assert got == [("g", 0, 6, 41, 5), ("g", 1, 0, 41, 8), ("h", 0, 15, 41, 2), ("h", 1, None, 41, 8)], width
