@@ -7,6 +7,12 @@ orders as-of against the history up to and including this batch. A profile
 that arrives later than an order it precedes never changes that order's
 emitted row, and output is never retracted.
 
+The history is one folder per micro-batch. Every ``compact_every``
+micro-batches the history so far is also written as one compacted snapshot;
+a micro-batch reads the newest committed snapshot at or before it plus the
+batch folders after it, so the number of folders read stays bounded. Nothing
+is deleted: older folders simply stop being read.
+
 The discount table, when used, is recomputed from the discount topic at the
 start of every micro-batch, so a discount change affects only orders of later
 micro-batches.
@@ -23,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventloom.operators import changelog, records
 from eventloom.operators.decode import decode_discounts, decode_orders, decode_profiles
 from eventloom.plans import orders as plan
+from eventloom.session import list_names, path_exists
 from eventloom.streaming.runner import BATCH_COLUMN, for_each_batch, write_batch
 
 PROFILE_COLUMNS = ["partition", "offset", "user_key", "ts", "profile", "is_delete", "valid"]
@@ -39,10 +46,32 @@ def tagged_union(order_stream: DataFrame, profile_stream: DataFrame) -> DataFram
     return orders.unionByName(profiles, allowMissingColumns=True)
 
 
+def _snapshots_dir(history_dir: str) -> str:
+    return f"{history_dir.rstrip('/')}_snapshots"
+
+
+def read_history(spark: SparkSession, history_dir: str, batch_id: int) -> DataFrame:
+    """Profile records of micro-batches up to ``batch_id``: newest snapshot plus later batches."""
+    snapshots = _snapshots_dir(history_dir)
+    done = sorted(int(name.split("=", 1)[1]) for name in list_names(spark, snapshots)
+                  if name.startswith("upto=") and path_exists(spark, f"{snapshots}/{name}/_SUCCESS"))
+    usable = [n for n in done if n <= batch_id]
+    recent = (spark.read.parquet(history_dir)
+              .where(F.col(BATCH_COLUMN) <= batch_id).select(*PROFILE_COLUMNS))
+    if not usable:
+        return recent
+    upto = usable[-1]
+    snapshot = spark.read.parquet(f"{snapshots}/upto={upto}").select(*PROFILE_COLUMNS)
+    later = (spark.read.parquet(history_dir)
+             .where((F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= batch_id))
+             .select(*PROFILE_COLUMNS))
+    return snapshot.unionByName(later)
+
+
 def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream: DataFrame,
                   history_dir: str, out_dir: str, checkpoint: str,
                   discounts: Callable[[], DataFrame] | None = None,
-                  price: bool = False) -> StreamingQuery:
+                  price: bool = False, compact_every: int = 100) -> StreamingQuery:
     """Write each micro-batch's enriched orders to ``out_dir``.
 
     Without ``discounts`` the rows are orders with their profile; with it,
@@ -56,8 +85,7 @@ def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream:
         try:
             write_batch(batch.where(F.col("_kind") == "profile").select(*PROFILE_COLUMNS),
                         history_dir, batch_id)
-            history = (spark.read.parquet(history_dir)
-                       .where(F.col(BATCH_COLUMN) <= batch_id).select(*PROFILE_COLUMNS))
+            history = read_history(spark, history_dir, batch_id)
             orders = batch.where(F.col("_kind") == "order").select(*records.ORDER_COLUMNS)
             result = plan.orders_with_profile(orders, history)
             if discounts is not None:
@@ -66,6 +94,10 @@ def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream:
                 if price:
                     result = plan.discounted_orders(result)
             write_batch(result, out_dir, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                snapshot = f"{_snapshots_dir(history_dir)}/upto={batch_id}"
+                if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+                    history.write.mode("overwrite").parquet(snapshot)
         finally:
             batch.unpersist()
 

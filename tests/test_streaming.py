@@ -104,7 +104,8 @@ def test_profile_table_stream_emits_deletions(spark, workdir):
     assert collect(tables.snapshot(spark, changes), "user_id", "profile") == [("b", "y")]
 
 
-def test_enrichment_over_time_slices_equals_batch(spark, workdir, sf001):
+@pytest.mark.parametrize("compact_every", [100, 1])
+def test_enrichment_over_time_slices_equals_batch(spark, workdir, sf001, compact_every):
     names = ["order_log", "profile_log"]
     landing = {n: os.path.join(workdir, n) for n in names}
     for d in landing.values():
@@ -116,7 +117,7 @@ def test_enrichment_over_time_slices_equals_batch(spark, workdir, sf001):
             pq.write_table(part, path)
         enrich.enrich_stream(spark, read_stream_dir(spark, landing["order_log"], "order_log"),
                              read_stream_dir(spark, landing["profile_log"], "profile_log"),
-                             history, out, ck)
+                             history, out, ck, compact_every=compact_every)
     got = spark.read.parquet(out)
     expected = order_jobs.orders_with_profile(spark, sf001)
     cols = ["partition", "offset", "profile"]
