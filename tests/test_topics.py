@@ -165,3 +165,30 @@ def test_lag_with_narrow_buckets_counts_exactly(spark):
         got = collect(consumers.lag(positions, {"t": log}, bucket=width),
                       "group_id", "partition", "committed_offset", "end_offset", "lag")
         assert got == [("g", 0, 6, 41, 5), ("g", 1, 0, 41, 8), ("h", 0, 15, 41, 2), ("h", 1, None, 41, 8)], width
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_speed_consumer_delivers_from_committed_positions(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    latest = {}
+    for c in model.rows(tables_dir, "consumer_offsets"):
+        if c["group_id"] == "speed-printer" and c["topic"] == "car-speed":
+            k = c["partition"]
+            if k not in latest or (c["committed_at"], c["committed_offset"]) > latest[k][0]:
+                latest[k] = ((c["committed_at"], c["committed_offset"]), c["committed_offset"])
+    expected = sorted((r["partition"], r["offset"]) for r in model.rows(tables_dir, "speed_log")
+                      if r["offset"] >= latest.get(r["partition"], (None, 0))[1])
+    assert collect(topic_jobs.speed_consumer(spark, tables_dir), "partition", "offset") == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_replays_take_the_smallest_offsets_from_the_start(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    for name, job in (("speed_log", topic_jobs.speed_replay), ("order_log", order_jobs.orders_replay)):
+        rows = sorted(r["offset"] for r in model.rows(tables_dir, name) if r["partition"] == 1 and r["offset"] >= 3)
+        window = rows[:10]
+        if name == "order_log":
+            values = {r["offset"]: r["value"] for r in model.rows(tables_dir, name) if r["partition"] == 1}
+            window = [o for o in window if values[o] is not None]
+        got = collect(job(spark, tables_dir, partition=1, start_offset=3, count=10), "offset")
+        assert got == [(o,) for o in window], name
