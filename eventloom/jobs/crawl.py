@@ -135,6 +135,12 @@ def crawl_pattern_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.pattern_match(run.table("task_store"), _latest(run))
 
 
+def task_outcome_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored task checked against every fetch of its page, to see when it matched."""
+    run = Run(spark, tables_dir, "task_outcome_history")
+    return plan.outcome_history(run.table("task_store"), run.table("fetched_pages"))
+
+
 def crawl_check_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw request answered directly: 400, or the page check's status."""
     run = Run(spark, tables_dir, "crawl_check_requests")

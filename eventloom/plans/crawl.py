@@ -70,6 +70,24 @@ def pattern_match(docs: DataFrame, latest: DataFrame) -> DataFrame:
     return crawl.check_patterns(usable, latest).select("oid", "id", "url", "status", "fetch_id", "message")
 
 
+def outcome_history(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each stored task's pattern check against every fetch of its url, in fetch order.
+
+    One row per (document, fetch of its exact url): status 200 when the fetch
+    succeeded with a body containing the pattern, 404 when it succeeded
+    without it, 500 when the fetch failed. Tasks whose url was never fetched
+    give no row. Columns: oid, id, url, fetch_id, fetched_at, status.
+    """
+    usable = docs.where(F.col("url").isNotNull() & F.col("pattern").isNotNull())
+    fetches = pages.select(F.col("url").alias("_url"), "fetch_id", "fetched_at",
+                           F.col("status").alias("_fetch_status"), F.col("body").alias("_body"))
+    joined = usable.join(fetches, usable["url"] == fetches["_url"])
+    ok = (F.col("_fetch_status") == 200) & F.col("_body").isNotNull()
+    status = (F.when(~ok, F.lit(500)).when(F.contains(F.col("_body"), F.col("pattern")), F.lit(200))
+               .otherwise(F.lit(404)))
+    return joined.select("oid", "id", "url", "fetch_id", "fetched_at", status.alias("status"))
+
+
 def check_requests(validated: DataFrame, latest: DataFrame) -> DataFrame:
     """Answer raw requests directly: 400 for rejects, else the page check's status."""
     checked = crawl.check_patterns(validated.where(F.col("valid")), latest).select(

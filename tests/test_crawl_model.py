@@ -45,3 +45,20 @@ def test_crawl_to_depth_matches_model(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     got = {(r["oid"], r["url"], r["hops"]) for r in jobs.crawl_to_depth(spark, tables_dir).collect()}
     assert got == model.crawl_to_depth(tables_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_task_outcome_history_matches_model(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    fetches = model.rows(tables_dir, "fetched_pages")
+    expected = set()
+    for d in model.rows(tables_dir, "task_store"):
+        if d["url"] is None or d["pattern"] is None:
+            continue
+        for f in fetches:
+            if f["url"] == d["url"]:
+                ok = f["status"] == 200 and f["body"] is not None
+                status = 500 if not ok else (200 if d["pattern"] in f["body"] else 404)
+                expected.add((d["oid"], f["fetch_id"], status))
+    got = {(r["oid"], r["fetch_id"], r["status"]) for r in jobs.task_outcome_history(spark, tables_dir).collect()}
+    assert got == expected and expected
