@@ -16,6 +16,7 @@ BATCH_JOBS = [
     orders.orders_with_discount, orders.paid_pairs, orders.unpaid_orders, orders.unenriched_orders,
     orders.profile_versions, orders.orders_by_order_id, topics.consumer_lag, crawl.crawl_pattern_match,
     crawl.task_get, crawl.unpublished_tasks, crawl.duplicate_publications, crawl.crawl_check_requests,
+    orders.orphan_payments, crawl.task_outcome_history, orders.order_product_lines,
 ]
 
 
