@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.components import connected_components
+from eventloom.llm.groups import connect, shared_keys
 from eventloom.llm.shingles import numbers, shingle_sets
 from eventloom.llm.store import Scratch
 
@@ -74,11 +74,8 @@ def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85
     (whether it is that document). Two documents are linked when their sets'
     intersection is at least ``percent`` per cent of the union.
 
-    Documents with equal sets become one class before any comparison. Within a
-    table key every class is first compared with the key's smallest class only;
-    where that leaves several components under one key, the classes outside its
-    largest component are compared with the others, so no link between
-    components is lost and no group is compared pair by pair.
+    Documents with equal sets become one class before any comparison, and the
+    classes that share a table key are connected without comparing all pairs.
 
     Null or empty texts are linked with nothing. Rows with the same doc_id
     count as one document; a row with a null doc_id forms no links of its own
@@ -92,34 +89,14 @@ def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85
                .agg(F.min_by(F.struct("left", "right"), "doc_id").alias("bands"), F.min("doc_id").alias("id")))
     keys = F.flatten(F.transform("bands.left", lambda x, i: F.transform(
         "bands.right", lambda y, j: F.xxhash64(x, i, y, j))))
-    entries = classes.select(F.explode(keys).alias("key"), "id", F.col("n_shingles").alias("n"))
-    shared = entries.groupBy("key").agg(F.min(F.struct("id", "n")).alias("first"), F.max("id").alias("last"))
-    members = scratch.keep(entries.join(shared.where("first.id < last"), "key").select("key", "id", "n", "first"),
-                           "members")
-
-    alike = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    pairs = members.where(alike(F.col("n"), F.col("first.n")) & (F.col("id") != F.col("first.id"))).select(
-        F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+    members = scratch.keep(shared_keys(classes.select(
+        F.explode(keys).alias("key"), "id", F.col("n_shingles").alias("info"))), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = scratch.keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id long, shingles array<long>"), "sets")
-    links = scratch.keep(_confirmed(pairs, sets, percent), "first-links")
-    found = connected_components(links, scratch, "first")
-
-    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("component"))
-    placed = scratch.keep(placed, "placed")
-    counts = placed.groupBy("key", "component").agg(F.count("*").alias("c"))
-    largest = counts.groupBy("key").agg(F.max_by("component", F.struct("c", "component")).alias("largest"),
-                                        F.count("*").alias("parts")).where("parts > 1")
-    open_keys = placed.join(largest, "key")
-    outside = open_keys.where("component <> largest").select(
-        "key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    pairs = outside.join(placed, "key").where(
-        (F.col("component") != F.col("cx")) & alike(F.col("n"), F.col("nx"))).select(
-        F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    links = links.unionByName(scratch.keep(_confirmed(pairs, sets, percent), "other-links"))
-    found = connected_components(links, scratch, "all").withColumnRenamed("node", "id")
+    found = connect(
+        members, lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent,
+        lambda pairs: _confirmed(pairs, sets, percent), scratch).withColumnRenamed("node", "id")
 
     components = classes.select("n_shingles", "set_key", "id").join(found, "id", "left").select(
         "n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
