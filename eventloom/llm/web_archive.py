@@ -30,7 +30,7 @@ READ_RECORDS = 2_000
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def _open(path: str, write: bool = False):
+def open_file(path: str, write: bool = False):
     """A file on any store that Arrow reaches: local, HDFS or an object store."""
     from pyarrow import fs
     store, name = fs.FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
@@ -69,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         first = next((b for b in batches if len(b)), None)
         if first is None:
             return
-        with _open(path, write=True) as file, zipfile.ZipFile(file, "w") as archive:
+        with open_file(path, write=True) as file, zipfile.ZipFile(file, "w") as archive:
             with archive.open(DATA, "w", force_zip64=True) as data:
                 for batch in (b for group in ([first], batches) for b in group):
                     for page_id, url, html, digest, refers_to in batch.itertuples(index=False):
@@ -133,7 +133,7 @@ def record_ranges(archives: DataFrame) -> DataFrame:
     """Runs of neighbouring records of every archive in ``archives`` (path): path, start, lengths."""
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
-            with _open(path) as file:
+            with open_file(path) as file:
                 members = stored_members(file)
                 start, size = members[INDEX]
                 file.seek(start)
@@ -163,7 +163,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, start, lengths in (row for b in batches for row in b.itertuples(index=False)):
             rows = []
-            with _open(path) as file:
+            with open_file(path) as file:
                 file.seek(start)
                 for length in lengths:
                     warc, http, payload = parse_record(gzip.decompress(file.read(int(length))))
