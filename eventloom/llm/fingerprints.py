@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 PARAGRAPH_CHARS = 128
 # A table has PARTS parts of 2 ** SLOT_BITS cells; every digest is in one cell of each part.
 PARTS, SLOT_BITS = 3, 3
-CELLS = PARTS << SLOT_BITS
 # The low bits of a digest are a checksum of the others: a cell that holds one digest proves it.
 CHECK_BITS = 20
 # Larger attempts use a table for every PER_TABLE digests, then twice as many tables, and so on.
@@ -35,18 +34,24 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda p: _checked(F.xxhash64(p))))
 
 
-def _into(cell: Column, number: Column, digests: Column) -> Column:
-    """The cell with this number after adding, or taking away, all digests that belong in it."""
-    shift = F.floor(number / (1 << SLOT_BITS)).cast("int") * SLOT_BITS + CHECK_BITS
-    slot = number.bitwiseAND((1 << SLOT_BITS) - 1).cast("long")
+def _places() -> Column:
+    """For each cell the bits of a digest that decide whether it belongs there, and their value."""
+    slots = (1 << SLOT_BITS) - 1
+    shifts = [SLOT_BITS * part + CHECK_BITS for part in range(PARTS)]
+    return F.array(*[F.struct(F.lit(slots << shift).cast("long").alias("mask"),
+                              F.lit(slot << shift).cast("long").alias("value"))
+                     for shift in shifts for slot in range(slots + 1)])
+
+
+def _into(cell: Column, place: Column, digests: Column) -> Column:
+    """The cell after adding, or taking away, all digests that belong in it."""
     return F.aggregate(digests, cell, lambda total, d: F.when(
-        F.call_function("shiftright", d, shift).bitwiseAND((1 << SLOT_BITS) - 1) == slot,
-        total.bitwiseXOR(d)).otherwise(total))
+        d.bitwiseAND(place.mask) == place.value, total.bitwiseXOR(d)).otherwise(total))
 
 
 def lookup_table(digests: Column) -> Column:
     """The cells of a table: each is the exclusive or of its digests."""
-    return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: _into(F.lit(0).cast("long"), i, digests))
+    return F.transform(_places(), lambda place: _into(F.lit(0).cast("long"), place, digests))
 
 
 def peel(difference: Column) -> Column:
@@ -56,9 +61,9 @@ def peel(difference: Column) -> Column:
     """
     def take_out(state: Column, _: Column) -> Column:
         alone = F.array_distinct(F.filter(state.cells, lambda x: (x != 0) & (x == _checked(x))))
-        return F.transform(F.array(alone), lambda digests: F.struct(
-            F.transform(state.cells, lambda x, i: _into(x, i, digests)).alias("cells"),
-            F.concat(state.found, digests).alias("found")))[0]
+        return F.transform(F.array(alone), lambda digests: F.when(F.size(digests) == 0, state).otherwise(F.struct(
+            F.zip_with(state.cells, _places(), lambda x, place: _into(x, place, digests)).alias("cells"),
+            F.concat(state.found, digests).alias("found"))))[0]
 
     start = F.struct(difference.alias("cells"), F.array().cast("array<long>").alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, take_out,
