@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # A number written inside a JSON string, as some producers quote amounts.
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
@@ -65,9 +65,9 @@ def json_object(text: Column) -> Column:
     parsed = F.try_parse_json(text)
     # With a single closing brace, at the very end, the first object can only
     # close there; other texts take the bracket-depth check.
-    single_close = text.rlike(r"^[^}]*+\}[ \t\n\r]*+$")
+    single_close = text.rlike(r"^[^}]*+\}[ \t\n\r]*+\z")
     closes_at_end = F.when(single_close, F.lit(True)).otherwise(
-        text.rlike(r"\}[ \t\n\r]*$") & _ends_with_first_value(text))
+        text.rlike(r"\}[ \t\n\r]*\z") & _ends_with_first_value(text))
     ok = text.rlike(r"^[ \t\n\r]*\{") & closes_at_end & parsed.isNotNull()
     return F.when(ok, parsed)
 

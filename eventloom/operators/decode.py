@@ -207,7 +207,7 @@ def decode_speeds(log: DataFrame, raw: bool = False) -> DataFrame:
                             *_raw_names(raw)))
 
 
-_TASK_KEY = r'^[ \t\n\r]*"(-?[0-9]+)"[ \t\n\r]*$'
+_TASK_KEY = r'^[ \t\n\r]*"(-?[0-9]+)"[ \t\n\r]*\z'
 
 
 def decode_tasks(log: DataFrame, raw: bool = False) -> DataFrame:

@@ -71,10 +71,13 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key
     wide; each right row is offered to the three buckets it can match, so a
     pair is found exactly once, a hot key is split by time across tasks, and
     rows are only compared with rows of adjacent buckets instead of every row
-    of their key.
+    of their key. Streams join with ``bucketed=False``, on the key alone: their
+    state then holds every row once, and a late row is dropped once.
     """
     seconds = int(window.total_seconds())
     w = F.expr(f"INTERVAL {seconds} SECONDS")
+    if not bucketed:
+        return left.join(right, (left_key == right_key) & right_ts.between(left_ts - w, left_ts + w), how)
     left_b = left.withColumn(LEFT_BUCKET, _bucket(left_ts, seconds))
     right_b = right.withColumn(
         "_rb", F.explode(F.sequence(_bucket(right_ts, seconds) - 1, _bucket(right_ts, seconds) + 1)))

@@ -20,13 +20,15 @@ REJECT_COLUMNS = ["topic", "partition", "offset", "raw_key", "raw_value", "ts",
 def write_decoded(decoded_raw: DataFrame, out_dir: str) -> None:
     """Write a decoder's output (run with ``raw=True``) partitioned by ``valid``.
 
-    Raw bytes are dropped for valid records: the typed columns hold them.
+    Raw bytes are dropped for valid records: the typed columns hold them. A
+    file without rows keeps the schema when no record was decoded.
     """
     slim = decoded_raw.select(*[
         F.when(~F.col("valid"), F.col(c)).alias(c) if c in ("raw_key", "raw_value") else F.col(c)
         for c in decoded_raw.columns
     ])
     slim.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    slim.drop("valid").limit(0).write.mode("append").parquet(f"{out_dir}/valid=true")
 
 
 def _read(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from eventloom.session import is_folder
+
 # The record envelope. Its columns are those of Spark's Kafka source, so the
 # operators work the same on a Kafka stream and on a topic dump.
 ENVELOPE = T.StructType([
@@ -86,11 +88,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder's file for ``name`` as a stream.
+    """Read table ``name`` of a tables folder as a stream.
 
-    New files that match the table's name are picked up as they land, so the
-    folder can be fed by an upstream writer.
+    A table stored as a folder of part files is read from that folder; of one
+    stored as single files, every file that starts with the table's name. New
+    files are picked up as they land, so an upstream writer can feed either.
     """
+    if is_folder(spark, table_path(tables_dir, name)):
+        return read_stream_dir(spark, table_path(tables_dir, name), name, max_files_per_trigger)
     reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -57,7 +57,7 @@ def is_number(v) -> bool:
 def decimal_number(v):
     if is_number(v):
         return float(v)
-    if is_str(v) and DECIMAL_TEXT.match(v):
+    if is_str(v) and DECIMAL_TEXT.fullmatch(v):
         return float(v)
     return None
 
@@ -67,7 +67,7 @@ def whole(v, bounds, allow_text):
         if isinstance(v, float) and not v.is_integer():
             return None
         n = int(v)
-    elif allow_text and is_str(v) and INTEGER_TEXT.match(v):
+    elif allow_text and is_str(v) and INTEGER_TEXT.fullmatch(v):
         n = int(v)
     else:
         return None
@@ -158,7 +158,7 @@ def decode_task(r: dict) -> dict:
     if r["key"] is not None:
         try:
             key = json.loads(r["key"].decode("utf-8"))
-            key_ok = is_str(key) and bool(INTEGER_TEXT.match(key)) and INT64[0] <= int(key) <= INT64[1]
+            key_ok = is_str(key) and bool(INTEGER_TEXT.fullmatch(key)) and INT64[0] <= int(key) <= INT64[1]
         except (UnicodeDecodeError, ValueError):
             key_ok = False
     if key_ok:
@@ -299,7 +299,7 @@ def validate_request(uri: str) -> dict:
     depth = None
     if "depth" in params:
         values = params["depth"]
-        if len(values) > 1 or values[0] is None or not INT_TEXT.match(values[0]):
+        if len(values) > 1 or values[0] is None or not INT_TEXT.fullmatch(values[0]):
             return out
         depth = int(values[0])
         if not INT32[0] <= depth <= INT32[1]:

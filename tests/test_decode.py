@@ -29,6 +29,8 @@ ORDER_CASES = [
     ('{"orderId":"o1","user":"u1","products":["a"],"amount":1}{"b":2}', False),
     ('{"orderId":"o1","user":"u1","products":["a"],"amount":1},1]}', False),
     ("{'orderId':'o1','user':'u1','products':[],'amount':1}", False),
+    ('{"orderId":"o1","user":"u1","products":["a"],"amount":"12.5\\n"}', False),
+    ('{"orderId":"o1","user":"u1","products":["a"],"amount":1}\u0085', False),
     ('', False),
     ('   ', False),
     ('[1]', False),

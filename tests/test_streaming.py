@@ -16,7 +16,8 @@ from eventloom.jobs import topics as topic_jobs
 from eventloom.operators import changelog, decode
 from eventloom.operators.decode import decode_orders
 from eventloom.sources import documents, topics
-from eventloom.sources.tables import CRAWL_REQUESTS, ENVELOPE, TASK_DOCUMENT, read_stream_dir, read_table
+from eventloom.sources.tables import (CRAWL_REQUESTS, ENVELOPE, TASK_DOCUMENT, read_stream_dir, read_table,
+                                      read_table_stream)
 from eventloom.streaming import consumers as stream_consumers
 from eventloom.streaming import crawl as stream_crawl
 from eventloom.streaming import enrich, ingest, pairs, tables
@@ -175,7 +176,7 @@ def test_payment_behind_the_watermark_is_dropped_and_counted(spark, workdir):
                            read_stream_dir(spark, ld_p, "payment_log"), marks, late_out, late_ck)
     got = spark.read.parquet(out)
     assert collect(got, "order_id", "payment_offset") == [("o1", 0), ("o2", 1)]
-    assert dropped >= 1
+    assert dropped == 1
     assert collect(spark.read.parquet(late_out), "side", "offset") == [("payment", 2)]
 
 
@@ -236,3 +237,21 @@ def test_discount_change_applies_to_later_micro_batches_only(spark, workdir):
                              read_stream_dir(spark, ld_p, "profile_log"), history, out, ck,
                              discounts=lambda: spark.read.schema(ENVELOPE).parquet(ld_d), price=True)
     assert collect(spark.read.parquet(out), "order_id", "amount") == [("o0", 90.0), ("o1", 50.0)]
+
+
+def test_tables_stored_as_folders_are_streamed(spark, workdir):
+    rows = [("u", '{"orderId":"o%d","user":"u","products":[],"amount":1}' % i, 0, i, i) for i in range(6)]
+    envelope(spark, rows).repartition(3).write.parquet(os.path.join(workdir, "order_log.parquet"))
+    stream = read_table_stream(spark, workdir, "order_log")
+    typed = os.path.join(workdir, "typed")
+    ingest.ingest_stream(spark, stream, decode.decode_orders, typed, os.path.join(workdir, "rejects"),
+                  os.path.join(workdir, "ck"))
+    assert [o for o, in collect(ingest.read_ingested(spark, typed, ["offset"]), "offset")] == list(range(6))
+
+
+def test_a_micro_batch_of_tombstones_is_ingested_as_nothing(spark, workdir):
+    envelope(spark, [("u", None, 0, 0, 0)]).write.parquet(os.path.join(workdir, "order_log.parquet"))
+    typed = os.path.join(workdir, "typed")
+    ingest.ingest_stream(spark, read_table_stream(spark, workdir, "order_log"), decode.decode_orders, typed,
+                  os.path.join(workdir, "rejects"), os.path.join(workdir, "ck"))
+    assert ingest.read_ingested(spark, typed, ["offset"]).count() == 0
