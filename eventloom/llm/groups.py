@@ -12,9 +12,15 @@ from eventloom.llm.store import Scratch
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
-    """The rows of ``entries`` (key, id, info) whose key several ids have, with ``first``: that key's smallest."""
-    groups = entries.groupBy("key").agg(F.min(F.struct("id", "info")).alias("first"), F.max("id").alias("last"))
-    return entries.join(groups.where("first.id < last"), "key").select("key", "id", "info", "first")
+    """The rows of ``entries`` (key, id, info) whose key several ids have, with ``first``: that key's smallest.
+
+    Rows are dealt by key once; both the summary of each key and the join with it use that shuffle.
+    """
+    dealt = entries.where("key is not null").repartition("key")
+    groups = dealt.groupBy("key").agg(F.min("id").alias("least"), F.min_by("info", "id").alias("least_info"),
+                                      F.max("id").alias("last")).where("least < last")
+    return dealt.join(groups, "key").select(
+        "key", "id", "info", F.struct(F.col("least").alias("id"), F.col("least_info").alias("info")).alias("first"))
 
 
 def connect(members: DataFrame, possible: Callable[[Column, Column], Column],
