@@ -3,106 +3,137 @@
 A fingerprint is an invertible Bloom lookup table of the text's paragraph
 digests. Two of them are subtracted cell by cell, which cancels what both texts
 have; peeling the rest recovers the digests that differ. If they are too many
-for the table, larger ones are tried. Everything is column expressions.
+for the table, larger ones are tried. The tables of a whole Arrow batch are
+handled at once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.llm.shingles import mix, numbers
+
 # A paragraph is a line, cut every PARAGRAPH_CHARS characters.
 PARAGRAPH_CHARS = 128
-# A table has PARTS parts of 2 ** SLOT_BITS cells; every digest is in one cell of each part.
-PARTS, SLOT_BITS = 3, 3
+# A table has PARTS parts of SLOTS cells; every digest is in one cell of each part.
+PARTS, SLOTS = 3, 8
+PART_SALTS = numbers(PARTS, 21)
 # The low bits of a digest are a checksum of the others: a cell that holds one digest proves it.
 CHECK_BITS = 20
-# Larger attempts use a table for every PER_TABLE digests, then twice as many tables, and so on.
-PER_TABLE, ATTEMPTS = 8, 7
-PEEL_ROUNDS = 6
-
-
-def _checked(digest: Column) -> Column:
-    """A digest with its low bits replaced by the checksum of the rest."""
-    body = F.shiftleft(F.shiftright(digest, CHECK_BITS), CHECK_BITS)
-    return body.bitwiseOR(F.xxhash64(body).bitwiseAND((1 << CHECK_BITS) - 1))
+CHECK = np.uint64((1 << CHECK_BITS) - 1)
+# Each further attempt has GROWTH times the cells; what MOST_SLOTS don't resolve is compared digest by digest.
+GROWTH, MOST_SLOTS = 4, 1 << 21
+PEEL_ROUNDS = 200
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs; null and empty texts have none."""
+    """Distinct digests of a text's paragraphs, their low bits free; null and empty texts have none."""
     paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\n]{{1,{PARAGRAPH_CHARS}}}"), F.lit(0))
-    return F.array_distinct(F.transform(paragraphs, lambda p: _checked(F.xxhash64(p))))
+    return F.array_distinct(F.transform(paragraphs, lambda p: F.shiftleft(
+        F.shiftright(F.xxhash64(p), CHECK_BITS), CHECK_BITS)))
 
 
-def _places() -> Column:
-    """For each cell the bits of a digest that decide whether it belongs there, and their value."""
-    slots = (1 << SLOT_BITS) - 1
-    shifts = [SLOT_BITS * part + CHECK_BITS for part in range(PARTS)]
-    return F.array(*[F.struct(F.lit(slots << shift).cast("long").alias("mask"),
-                              F.lit(slot << shift).cast("long").alias("value"))
-                     for shift in shifts for slot in range(slots + 1)])
+def _checked(digests: np.ndarray) -> np.ndarray:
+    """Digests with their low bits replaced by the checksum of the rest."""
+    body = digests & ~CHECK
+    return body | (mix(body) & CHECK)
 
 
-def _into(cell: Column, place: Column, digests: Column) -> Column:
-    """The cell after adding, or taking away, all digests that belong in it."""
-    return F.aggregate(digests, cell, lambda total, d: F.when(
-        d.bitwiseAND(place.mask) == place.value, total.bitwiseXOR(d)).otherwise(total))
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All digests of a column of arrays in a row, and the number of the row each belongs to."""
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    return _checked(lists.flatten().to_numpy().view(np.uint64)), np.repeat(np.arange(len(lists)), sizes)
 
 
-def lookup_table(digests: Column) -> Column:
-    """The cells of a table: each is the exclusive or of its digests."""
-    return F.transform(_places(), lambda place: _into(F.lit(0).cast("long"), place, digests))
+def _toggle(cells: np.ndarray, digests: np.ndarray, owners: np.ndarray, slots: int) -> None:
+    """Add digests to their owners' tables, or take them away if they are there."""
+    for part, salt in enumerate(PART_SALTS):
+        slot = (mix(digests + salt) & np.uint64(slots - 1)).astype(np.int64)
+        np.bitwise_xor.at(cells, (owners * PARTS + part) * slots + slot, digests)
 
 
-def peel(difference: Column) -> Column:
-    """The digests left in the difference of two tables, or null if they can't all be recovered.
+def lookup_tables(digests: np.ndarray, owners: np.ndarray, count: int, slots: int = SLOTS) -> np.ndarray:
+    """One table for each of ``count`` owners: a cell is the exclusive or of its digests."""
+    cells = np.zeros(count * PARTS * slots, np.uint64)
+    _toggle(cells, digests, owners, slots)
+    return cells.reshape(count, PARTS * slots)
 
-    Each round takes the digests that are alone in a cell out of all their cells.
-    """
-    def take_out(state: Column, _: Column) -> Column:
-        alone = F.array_distinct(F.filter(state.cells, lambda x: (x != 0) & (x == _checked(x))))
-        return F.transform(F.array(alone), lambda digests: F.when(F.size(digests) == 0, state).otherwise(F.struct(
-            F.zip_with(state.cells, _places(), lambda x, place: _into(x, place, digests)).alias("cells"),
-            F.concat(state.found, digests).alias("found"))))[0]
 
-    start = F.struct(difference.alias("cells"), F.array().cast("array<long>").alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, take_out,
-                       lambda s: F.when(F.forall(s.cells, lambda x: x == 0), s.found))
+def _counted(digests: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of digest and owner, and how often each occurs."""
+    order = np.lexsort((digests, owners))
+    digests, owners = digests[order], owners[order]
+    first = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (digests[1:] != digests[:-1]))[:len(order)])
+    return digests[first], owners[first], np.diff(np.append(first, len(order)))
 
 
-def differing_digests(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
-    """The digests that only one of two digest arrays has, recovered from their tables.
+def peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests in differences of tables, their owners, and which tables were recovered completely.
 
-    First the given tables are subtracted. If they are too small, the digests
-    are dealt to ever more tables; the table of two texts' digests together is
-    the difference of their tables. What no attempt resolves is compared digest
-    by digest.
+    Each round takes the digests that are alone in a cell out of all their cells.
     """
-    def attempt(number: Column) -> Column:
-        tables = F.call_function("shiftleft", F.floor((F.size(a) + F.size(b)) / PER_TABLE) + 1, number)
-
-        def add(found: Column, table: Column) -> Column:
-            share = F.filter(F.concat(a, b), lambda d: F.pmod(F.shiftright(d, 32), tables) == table)
-            return F.when(found.isNotNull(), F.concat(found, peel(F.transform(
-                F.array(share), lambda digests: lookup_table(digests))[0])))
-
-        return F.aggregate(F.sequence(F.lit(0).cast("long"), tables - 1), F.array().cast("array<long>"), add)
-
-    first = peel(F.zip_with(table_a, table_b, lambda x, y: x.bitwiseXOR(y)))
-    tried = F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS - 1)), first,
-                        lambda found, number: F.coalesce(found, attempt(number)))
-    return F.coalesce(tried, F.concat(F.array_except(a, b), F.array_except(b, a)))
-
-
-def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
-    """Shared paragraphs of two digest arrays as a part of all, from 0 to 1; 1 for two empty ones."""
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise(1 - F.size(differing_digests(a, b, table_a, table_b)) / both)
-
-
-def fingerprint(table: Column) -> Column:
-    """The text form of a table: its cells as hexadecimal numbers."""
-    return F.array_join(F.transform(table, lambda x: F.hex(x)), ".")
+    cells, width = tables.flatten(), tables.shape[1]
+    digests, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for _ in range(PEEL_ROUNDS):
+        filled = np.flatnonzero(cells)
+        alone = filled[cells[filled] == _checked(cells[filled])]
+        if not len(alone):
+            break
+        found, owner, _ = _counted(cells[alone], alone // width)
+        _toggle(cells, found, owner, width // PARTS)
+        digests.append(found)
+        owners.append(owner)
+    return np.concatenate(digests), np.concatenate(owners), ~cells.reshape(tables.shape).any(axis=1)
+
+
+def differing_digests(a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The digests that only one of two arrays has, for all rows of two columns, and their row numbers.
+
+    First the rows' fingerprints are subtracted. Rows with too many differences
+    for them try larger tables; the table of two texts' digests together is the
+    difference of their tables.
+    """
+    (in_a, rows_a), (in_b, rows_b) = _flat(a), _flat(b)
+    both, rows = np.concatenate([in_a, in_b]), np.concatenate([rows_a, rows_b])
+    tables = lookup_tables(in_a, rows_a, len(a)) ^ lookup_tables(in_b, rows_b, len(a))
+    left, slots, digests, owners = np.arange(len(a)), SLOTS, [], []
+    while True:
+        found, owner, done = peel(tables)
+        digests.append(found[done[owner]])
+        owners.append(left[owner[done[owner]]])
+        left, slots = left[~done], slots * GROWTH
+        open_rows = np.isin(rows, left)
+        both, rows = both[open_rows], rows[open_rows]
+        if not len(left) or slots > MOST_SLOTS:
+            break
+        tables = lookup_tables(both, np.searchsorted(left, rows), len(left), slots)
+    found, owner, times = _counted(both, rows)
+    return np.concatenate([*digests, found[times == 1]]), np.concatenate([*owners, owner[times == 1]])
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Shared paragraphs of two columns of digests as a part of all, from 0 to 1; 1 for two empty ones."""
+    @F.arrow_udf("double")
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        size = lambda lists: pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        _, rows = differing_digests(a, b)
+        return pa.array(1 - np.bincount(rows, minlength=len(a)) / np.maximum(1, size(a) + size(b)))
+
+    return compare(a, b)
+
+
+def fingerprint(digests: Column) -> Column:
+    """The text form of the digests' table: its cells as hexadecimal numbers."""
+    @F.arrow_udf("string")
+    def write(lists: pa.Array) -> pa.Array:
+        return pa.array([".".join(f"{x:X}" for x in table) for table in lookup_tables(*_flat(lists), len(lists)).tolist()],
+                        pa.string())
+
+    return write(digests)
 
 
 def with_next_text(documents: DataFrame, spark: SparkSession) -> DataFrame:
@@ -152,10 +183,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.length("t").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         paragraph_digests(F.col("t")).alias("a"), paragraph_digests(F.col("edited")).alias("b"),
         paragraph_digests(F.col("next")).alias("c"))
-    tables = digests.select("*", *[lookup_table(F.col(x)).alias(f"table_{x}") for x in "abc"])
-    own = F.col("a"), F.col("table_a")
-    near = lambda x: likeness(own[0], F.col(x), own[1], F.col(f"table_{x}"))
-    return tables.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(own[1]).alias("fingerprint"),
-        fingerprint(F.col("table_b")).alias("edited_fingerprint"),
-        near("b").alias("near_edited"), near("c").alias("near_next"))
+    return digests.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("a")).alias("fingerprint"),
+        fingerprint(F.col("b")).alias("edited_fingerprint"),
+        likeness(F.col("a"), F.col("b")).alias("near_edited"), likeness(F.col("a"), F.col("c")).alias("near_next"))
