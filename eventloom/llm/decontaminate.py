@@ -8,6 +8,7 @@ aligned words are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -21,16 +22,33 @@ from eventloom.llm.store import Scratch
 # Spaced seeds: 1 is compared, 0 is ignored.
 MASKS = ["111111", "1101011001", "11001010011", "1010011011"]
 SPAN = max(map(len, MASKS))
+# Texts of fewer words have masks of their own, with LEAST_WORDS compared words where possible.
+OWN_MASKS_BELOW, LEAST_WORDS = 16, 6
 # A passage is the same if of WINDOW aligned words in a row enough are equal; a
 # shorter benchmark text is one window.
 WINDOW = 20
 CONTEXT = SPAN + 2 * WINDOW
-PLACE = numbers(SPAN, 11)
+PLACE = numbers(OWN_MASKS_BELOW, 11)
 # The documents' seeds first meet a Bloom filter of the benchmark's, FILTER_WORDS
 # 64-bit words (4 MB) for any benchmark.
 FILTER_WORDS = 1 << 19
 
 
+def own_masks(size: int, percent: int) -> list[str]:
+    """Masks for texts of ``size`` words: one stays intact wherever up to ``100 - percent`` per cent are replaced.
+
+    The words are cut into groups, and each mask ignores as many groups as
+    words may be replaced. Ignored words at its ends are no part of a mask.
+    """
+    replaced = size * (100 - percent) // 100
+    for count in range(replaced + 1, size + 1):
+        groups = np.array_split(np.arange(size), count)
+        ignored = [np.concatenate([np.empty(0, int), *some]) for some in combinations(groups, replaced)]
+        if size - max(map(len, ignored)) >= min(LEAST_WORDS, size - replaced):
+            break
+    return sorted({"".join("0" if i in some else "1" for i in range(size)).strip("0") for some in ignored})
+
+
 def _seeds(words: np.ndarray, mask: str, salt: int) -> np.ndarray:
     """Hash of the compared words at every place where the mask fits."""
     count = len(words) - len(mask) + 1
@@ -52,10 +70,12 @@ def _filter_place(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds >> np.uint64(40)).astype(np.int64) % FILTER_WORDS, bits
 
 
-def _hits(table: DataFrame, id_column: str, masks: list[str], bloom=None) -> DataFrame:
+def _hits(table: DataFrame, id_column: str, masks: list[tuple[str, int]], bloom=None) -> DataFrame:
     """Seeds of every text: seed, id, at (word number), words (around it), size (words in the text).
 
-    With ``bloom`` only those that may be in it.
+    ``masks`` has each mask with the size of the texts it is made for, 0 for any.
+    With ``bloom`` texts of all sizes have the seeds of all masks, but only those
+    that may be in it.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if bloom is None else bloom.value
@@ -63,7 +83,7 @@ def _hits(table: DataFrame, id_column: str, masks: list[str], bloom=None) -> Dat
             ids = batch.column(0)
             for first, texts in slices(batch.column(1)):
                 words, _, starts = word_hashes(*text_bytes(texts))
-                for salt, mask in enumerate(masks):
+                for salt, (mask, size) in enumerate(masks):
                     seeds = _seeds(words, mask, salt)
                     at = np.arange(len(seeds))
                     if known is not None:
@@ -71,6 +91,8 @@ def _hits(table: DataFrame, id_column: str, masks: list[str], bloom=None) -> Dat
                         at = np.flatnonzero(known[word] & bits == bits)
                     text = np.searchsorted(starts, at, "right") - 1
                     inside = at + len(mask) <= starts[text + 1]
+                    if known is None and size:
+                        inside &= starts[text + 1] - starts[text] == size
                     at, text = at[inside], text[inside]
                     found, cuts = np.unique(text, return_index=True)
                     for number, own in zip(found.tolist(), np.split(at, cuts[1:])):
@@ -106,16 +128,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, spark: SparkSession
 
     A document has an item if, aligned at some seed hit, at least ``percent``
     per cent of WINDOW words in a row are equal; for an item with fewer words,
-    of all its words. Words are compared in lower case. Items shorter than a
-    mask are found by all their words. Null and empty texts match nothing;
+    of all its words. Words are compared in lower case. Null and empty texts match nothing;
     null ids are left out; rows that share an id count as one.
     """
     scratch = Scratch(spark, "decontaminate")
     items = benchmark.where("item_id is not null").select("item_id", "text")
     sizes = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), "[ \t-\r]+"), ""))
     short = sorted(r[0] for r in items.select(sizes.alias("n")).where(
-        (F.col("n") > 0) & (F.col("n") < SPAN)).distinct().collect())
-    masks = MASKS + ["1" * size for size in short]
+        (F.col("n") > 0) & (F.col("n") < OWN_MASKS_BELOW)).distinct().collect())
+    masks = [(mask, 0) for mask in MASKS] + [(mask, size) for size in short for mask in own_masks(size, percent)]
     seeds = scratch.keep(_hits(items, "item_id", masks).where(
         F.col("size") >= 1), "seeds")
     words = np.zeros(FILTER_WORDS, np.uint64)
