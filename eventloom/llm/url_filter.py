@@ -16,7 +16,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # its block. It never grows beyond MAX_BLOCKS blocks (16 MB): a longer list only
 # lets more urls through to the exact join.
 WORDS, KEYS_PER_BLOCK, MAX_BLOCKS = 8, 32, 1 << 18
-# Longer paths in rules are refused, which bounds the number of prefixes to try.
+# Longer paths in rules are looked up by their first characters and then compared
+# whole, which bounds the number of prefixes to try.
 MAX_RULE_PATH = 2_000
 
 CRAWL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -64,13 +65,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     cut = F.locate("/", F.concat("rule", F.lit("/")))
     listed = rules.where("rule is not null").select(
         F.translate(F.substring("rule", F.lit(1), cut - 1), UPPER, LOWER).alias("h"),
-        F.substring("rule", cut, F.length("rule")).alias("p"), "rule", "verdict").where(
-        F.length("p") <= MAX_RULE_PATH)
+        F.substring("rule", cut, F.length("rule")).alias("p"), "rule", "verdict")
     size = F.length("h") + F.length("p")
     listed = listed.select(
-        F.concat("h", "p").alias("key"),
+        F.concat("h", F.substring("p", 1, MAX_RULE_PATH)).alias("key"), "p",
         F.struct(size.alias("size"), F.length("h").alias("host_size"), "verdict", "rule").alias("best"),
-        F.size(F.split("h", r"\.")).alias("labels"), F.length("p").alias("chars"))
+        F.size(F.split("h", r"\.")).alias("labels"), F.least(F.length("p"), F.lit(MAX_RULE_PATH)).alias("chars"))
     shapes = [tuple(r) for r in listed.select("labels", "chars").distinct().collect()]
     blocks = min(MAX_BLOCKS, listed.count() // KEYS_PER_BLOCK + 1)
 
@@ -83,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     found = tried.withColumn("block", _block(F.col("key"), blocks)).join(
         F.broadcast(bloom_blocks(listed, blocks)), "block").where(
         reduce(Column.__and__, [F.col(f"w{i}").bitwiseAND(b) != 0 for i, b in enumerate(_bits(F.col("key")))]))
-    decided = found.join(listed, "key").groupBy("host", "path").agg(F.max("best").alias("best"))
+    decided = found.join(listed, "key").where(F.startswith("path", "p")).groupBy("host", "path").agg(F.max("best").alias("best"))
     return judged.join(decided, ["host", "path"], "left").select(
         *[judged[c] for c in judged.columns], F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
