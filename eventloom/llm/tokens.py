@@ -31,7 +31,7 @@ WHOLE = "<\\||[\\x{0300}-\\x{036F}]|[\\x{00}-\\x{09}\\x{0B}-\\x{1F}]"
 END = "\0"
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """The byte each printable symbol of a byte-level vocabulary stands for."""
     shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     hidden = [b for b in range(256) if b not in shown]
@@ -54,7 +54,7 @@ class WordTokenizer:
             spec = json.load(file)
         self._piece = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = {t["content"] for t in spec["added_tokens"]}
-        byte_of = _byte_of_symbol()
+        byte_of = byte_of_symbol()
         ranks = {}
         for token, number in spec["model"]["vocab"].items():
             if token not in special:
