@@ -3,7 +3,7 @@
 Rows are leaves, ordered by doc_id within their source. A row's place is not
 found by sorting: bitmaps of the doc_ids of each source, merged from all tasks,
 tell how many smaller ids there are. The place then says which slot of which
-block a leaf fills, and each block of up to 3**9 slots is hashed on its own,
+block a leaf fills, and each block of up to 3**7 slots is hashed on its own,
 level by level; the blocks' hashes are the next round's leaves.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.store import Scratch
 
 ARITY = 3
-BLOCK_LEVELS = 9
+BLOCK_LEVELS = 7
 # Ids per bitmap, as a power of two.
 BITMAP_BITS = 15
 LEAF_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
