@@ -67,7 +67,7 @@ def orders_with_profile_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Enrich the order stream with the profile current at each order's time."""
     run = StreamRun(spark, tables_dir, "orders_with_profile_stream")
     enrich.enrich_stream(spark, run.stream("order_log"), run.stream("profile_log"),
-                         run.path("profile_history"), run.path("enriched"), run.checkpoint("enrich"))
+                         run.path("enriched"), run.checkpoint("enrich"))
     return run.batches("enriched", records.ORDER_COLUMNS + ["profile"])
 
 
@@ -75,7 +75,7 @@ def orders_with_discount_stream(spark: SparkSession, tables_dir: str) -> DataFra
     """Enriched orders with the discount table as of each micro-batch's start."""
     run = StreamRun(spark, tables_dir, "orders_with_discount_stream")
     enrich.enrich_stream(spark, run.stream("order_log"), run.stream("profile_log"),
-                         run.path("profile_history"), run.path("enriched"), run.checkpoint("enrich"),
+                         run.path("enriched"), run.checkpoint("enrich"),
                          discounts=lambda: read_table(spark, tables_dir, "discount_log"))
     return run.batches("enriched", records.ORDER_COLUMNS + ["profile", "factor"])
 
@@ -114,8 +114,8 @@ def run_paid_orders_stream(spark: SparkSession, order_stream: DataFrame, profile
     matching query reads them as a stream, writes paid orders to ``paid`` and
     publishes them to ``topics/paid-orders``. Returns rows dropped as late.
     """
-    enrich.enrich_stream(spark, order_stream, profile_stream, f"{work_dir}/profile_history",
-                         f"{work_dir}/priced", f"{work_dir}/checkpoints/enrich",
+    enrich.enrich_stream(spark, order_stream, profile_stream, f"{work_dir}/priced",
+                         f"{work_dir}/checkpoints/enrich",
                          discounts=discounts, price=True)
     priced_schema = spark.read.parquet(f"{work_dir}/priced").schema
     priced_stream = spark.readStream.schema(priced_schema).parquet(f"{work_dir}/priced")

@@ -1,17 +1,14 @@
 """Point-in-time enrichment of the order stream, as both topics arrive.
 
-Analytic windows are not available on streams, so the as-of join runs inside
-``foreachBatch``: every micro-batch first appends its profile records to a
-history table (the per-user state, kept without expiry), then joins its
-orders as-of against the history up to and including this batch. A profile
-that arrives later than an order it precedes never changes that order's
-emitted row, and output is never retracted.
-
-The history is one folder per micro-batch. Every ``compact_every``
-micro-batches the history so far is also written as one compacted snapshot;
-a micro-batch reads the newest committed snapshot at or before it plus the
-batch folders after it, so the number of folders read stays bounded. Nothing
-is deleted: older folders simply stop being read.
+Orders and profile records are grouped by user, and each user's profile history
+is keyed state in the query's checkpoint, kept without expiry: a micro-batch
+reads and extends only the histories of its own users. An order gets the
+profile current at its time among all records up to and including its own
+micro-batch. A profile that arrives later than an order it precedes never
+changes that order's emitted row, and output is never retracted.
+
+A user with very many orders is handled by several tasks: orders are dealt to
+``spread`` groups per user, each with its own copy of the history.
 
 The discount table, when used, is recomputed from the discount topic at the
 start of every micro-batch, so a discount change affects only orders of later
@@ -20,58 +17,79 @@ micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from eventloom.operators import changelog, records
 from eventloom.operators.decode import decode_discounts, decode_orders, decode_profiles
 from eventloom.plans import orders as plan
-from eventloom.session import list_names, path_exists
-from eventloom.streaming.runner import BATCH_COLUMN, for_each_batch, write_batch
-
-PROFILE_COLUMNS = ["partition", "offset", "user_key", "ts", "profile", "is_delete", "valid"]
-
-
-def tagged_union(order_stream: DataFrame, profile_stream: DataFrame) -> DataFrame:
-    """Valid keyed orders and valid keyed profile records in one stream, tagged by kind."""
-    orders = (records.valid_orders(decode_orders(order_stream))
-              .where(F.col("user_key").isNotNull())
-              .withColumn("_kind", F.lit("order")))
-    profiles = (decode_profiles(profile_stream)
-                .where(F.col("valid") & F.col("user_key").isNotNull())
-                .select(*PROFILE_COLUMNS).withColumn("_kind", F.lit("profile")))
-    return orders.unionByName(profiles, allowMissingColumns=True)
-
-
-def _snapshots_dir(history_dir: str) -> str:
-    return f"{history_dir.rstrip('/')}_snapshots"
-
-
-def read_history(spark: SparkSession, history_dir: str, batch_id: int) -> DataFrame:
-    """Profile records of micro-batches up to ``batch_id``: newest snapshot plus later batches."""
-    snapshots = _snapshots_dir(history_dir)
-    done = sorted(int(name.split("=", 1)[1]) for name in list_names(spark, snapshots)
-                  if name.startswith("upto=") and path_exists(spark, f"{snapshots}/{name}/_SUCCESS"))
-    usable = [n for n in done if n <= batch_id]
-    recent = (spark.read.parquet(history_dir)
-              .where(F.col(BATCH_COLUMN) <= batch_id).select(*PROFILE_COLUMNS))
-    if not usable:
-        return recent
-    upto = usable[-1]
-    snapshot = spark.read.parquet(f"{snapshots}/upto={upto}").select(*PROFILE_COLUMNS)
-    later = (spark.read.parquet(history_dir)
-             .where((F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= batch_id))
-             .select(*PROFILE_COLUMNS))
-    return snapshot.unionByName(later)
-
-
-def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream: DataFrame,
-                  history_dir: str, out_dir: str, checkpoint: str,
-                  discounts: Callable[[], DataFrame] | None = None,
-                  price: bool = False, compact_every: int = 100) -> StreamingQuery:
+from eventloom.streaming.runner import for_each_batch, write_batch
+
+# Groups that the orders of one user are dealt to.
+SPREAD = 4
+VERSION = "ts long, offset long, partition int, profile string"
+ENRICHED = ("partition int, offset bigint, user_key string, ts long, order_id string, user_id string, "
+            "products array<string>, amount double, profile string")
+
+
+class ProfileHistory(StatefulProcessor):
+    """Keeps all profile versions of a user and looks up the one at each order's time."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._versions = handle.getListState("versions", VERSION)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        orders, changes = [], []
+        for frame in rows:
+            is_order = frame["is_order"].to_numpy(bool)
+            orders.append(frame[is_order])
+            new = frame[~is_order]
+            # A version without a profile is a deletion.
+            changes += zip(new["ts"].tolist(), new["offset"].tolist(), new["partition"].tolist(),
+                           [p if isinstance(p, str) else None for p in new["profile"]])
+        if changes:
+            self._versions.appendList(changes)
+        if not any(map(len, orders)):
+            return
+        versions = sorted(self._versions.get(), key=lambda v: tuple(v)[:3])
+        times = np.array([v[0] for v in versions], np.int64)
+        # Place 0 stands for the time before the first version.
+        profiles = np.array([None, *(v[3] for v in versions)], object)
+        for frame in orders:
+            current = profiles[np.searchsorted(times, frame["ts"].to_numpy(), "right")]
+            frame = frame.drop(columns=["is_order", "group"]).assign(profile=current)
+            yield frame[frame["profile"].notna()]
+
+    def close(self) -> None:
+        pass
+
+
+def orders_and_profiles(order_stream: DataFrame, profile_stream: DataFrame, spread: int = SPREAD) -> DataFrame:
+    """Valid keyed orders, each in one group of its user, and valid keyed profile records, in all of them."""
+    orders = (records.valid_orders(decode_orders(order_stream)).where(F.col("user_key").isNotNull())
+              .withColumn("is_order", F.lit(True))
+              .withColumn("group", F.pmod(F.hash("partition", "offset"), F.lit(spread))))
+    profiles = (decode_profiles(profile_stream).where(F.col("valid") & F.col("user_key").isNotNull())
+                .select("partition", "offset", "user_key", "ts", F.when(~F.col("is_delete"), F.col("profile")).alias("profile"),
+                        F.lit(False).alias("is_order"), F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("group")))
+    return orders.unionByName(profiles, allowMissingColumns=True).withColumn("ts", F.unix_micros("ts"))
+
+
+def orders_with_profile(order_stream: DataFrame, profile_stream: DataFrame) -> DataFrame:
+    """The stream of orders with the profile current at their time; orders without one are left out."""
+    enriched = (orders_and_profiles(order_stream, profile_stream).groupBy("user_key", "group")
+                .transformWithStateInPandas(ProfileHistory(), ENRICHED, "Append", "None"))
+    return enriched.withColumn("ts", F.timestamp_micros("ts"))
+
+
+def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream: DataFrame, out_dir: str,
+                  checkpoint: str, discounts: Callable[[], DataFrame] | None = None,
+                  price: bool = False) -> StreamingQuery:
     """Write each micro-batch's enriched orders to ``out_dir``.
 
     Without ``discounts`` the rows are orders with their profile; with it,
@@ -81,24 +99,11 @@ def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch.where(F.col("_kind") == "profile").select(*PROFILE_COLUMNS),
-                        history_dir, batch_id)
-            history = read_history(spark, history_dir, batch_id)
-            orders = batch.where(F.col("_kind") == "order").select(*records.ORDER_COLUMNS)
-            result = plan.orders_with_profile(orders, history)
-            if discounts is not None:
-                table = changelog.discount_table(decode_discounts(discounts()))
-                result = plan.orders_with_discount(result, table)
-                if price:
-                    result = plan.discounted_orders(result)
-            write_batch(result, out_dir, batch_id)
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                snapshot = f"{_snapshots_dir(history_dir)}/upto={batch_id}"
-                if not path_exists(spark, f"{snapshot}/_SUCCESS"):
-                    history.write.mode("overwrite").parquet(snapshot)
-        finally:
-            batch.unpersist()
-
-    return for_each_batch(tagged_union(order_stream, profile_stream), handle, checkpoint)
+        if discounts is not None:
+            table = changelog.discount_table(decode_discounts(discounts()))
+            batch = plan.orders_with_discount(batch, table)
+            if price:
+                batch = plan.discounted_orders(batch)
+        write_batch(batch, out_dir, batch_id)
+
+    return for_each_batch(orders_with_profile(order_stream, profile_stream), handle, checkpoint)

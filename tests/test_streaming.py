@@ -105,20 +105,19 @@ def test_profile_table_stream_emits_deletions(spark, workdir):
     assert collect(tables.snapshot(spark, changes), "user_id", "profile") == [("b", "y")]
 
 
-@pytest.mark.parametrize("compact_every", [100, 1])
-def test_enrichment_over_time_slices_equals_batch(spark, workdir, sf001, compact_every):
+def test_enrichment_over_time_slices_equals_batch(spark, workdir, sf001):
     names = ["order_log", "profile_log"]
     landing = {n: os.path.join(workdir, n) for n in names}
     for d in landing.values():
         os.makedirs(d)
     cuts = [dt.datetime(2026, 3, 8), dt.datetime(2026, 3, 18)]
-    history, out, ck = (os.path.join(workdir, n) for n in ("history", "out", "ck"))
+    out, ck = (os.path.join(workdir, n) for n in ("out", "ck"))
     for step in _slice_by_time(sf001, names, landing, cuts):
         for path, part in step:
             pq.write_table(part, path)
         enrich.enrich_stream(spark, read_stream_dir(spark, landing["order_log"], "order_log"),
                              read_stream_dir(spark, landing["profile_log"], "profile_log"),
-                             history, out, ck, compact_every=compact_every)
+                             out, ck)
     got = spark.read.parquet(out)
     expected = order_jobs.orders_with_profile(spark, sf001)
     cols = ["partition", "offset", "profile"]
@@ -130,7 +129,7 @@ def test_profile_arriving_late_does_not_change_emitted_orders(spark, workdir):
     ld_o, ld_p = os.path.join(workdir, "o"), os.path.join(workdir, "p")
     os.makedirs(ld_o)
     os.makedirs(ld_p)
-    history, out, ck = (os.path.join(workdir, n) for n in ("history", "out", "ck"))
+    out, ck = (os.path.join(workdir, n) for n in ("out", "ck"))
     steps = [
         (envelope(spark, [("u", order, 0, 0, 100)]), envelope(spark, [("u", "A", 0, 0, 10)])),
         (envelope(spark, [("u", order, 0, 1, 200)]), envelope(spark, [("u", "B", 0, 1, 50)])),
@@ -139,10 +138,30 @@ def test_profile_arriving_late_does_not_change_emitted_orders(spark, workdir):
         land(orders_df, os.path.join(ld_o, f"order_log-{i}.parquet"))
         land(profiles_df, os.path.join(ld_p, f"profile_log-{i}.parquet"))
         enrich.enrich_stream(spark, read_stream_dir(spark, ld_o, "order_log"),
-                             read_stream_dir(spark, ld_p, "profile_log"), history, out, ck)
+                             read_stream_dir(spark, ld_p, "profile_log"), out, ck)
     assert collect(spark.read.parquet(out), "offset", "profile") == [(0, "A"), (1, "B")]
 
 
+def test_deleted_profile_ends_and_only_the_users_of_a_batch_are_touched(spark, workdir):
+    order = '{"orderId":"o","user":"u","products":[],"amount":1}'
+    ld_o, ld_p, out, ck = (os.path.join(workdir, n) for n in ("o", "p", "out", "ck"))
+    os.makedirs(ld_o)
+    os.makedirs(ld_p)
+    steps = [  # orders, then profile records; every step is a run of its own
+        ([("u", order, 0, 0, 100), ("v", order, 0, 1, 100)], [("u", "A", 0, 0, 10), ("v", "B", 0, 1, 10)]),
+        ([("u", order, 0, 2, 200)], [("u", None, 0, 2, 150)]),
+        ([("u", order, 0, 3, 120), ("u", order, 0, 4, 300)], [("u", "C", 0, 3, 250)]),
+    ]
+    for i, (orders_rows, profile_rows) in enumerate(steps):
+        land(envelope(spark, orders_rows), os.path.join(ld_o, f"order_log-{i}.parquet"))
+        land(envelope(spark, profile_rows), os.path.join(ld_p, f"profile_log-{i}.parquet"))
+        query = enrich.enrich_stream(spark, read_stream_dir(spark, ld_o, "order_log"),
+                                     read_stream_dir(spark, ld_p, "profile_log"), out, ck)
+    assert collect(spark.read.parquet(out), "offset", "profile") == [(0, "A"), (1, "B"), (3, "A"), (4, "C")]
+    # Only user u's histories were written, once for each group of its orders.
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] <= 2 * enrich.SPREAD
+
+
 def test_pairs_stream_equals_batch_in_one_micro_batch(spark, sf001):
     got = stream_jobs.order_payment_pairs_stream(spark, sf001)
     expected = order_jobs.order_payment_pairs(spark, sf001)
@@ -227,14 +246,14 @@ def test_discount_change_applies_to_later_micro_batches_only(spark, workdir):
     ld_o, ld_p, ld_d = (os.path.join(workdir, n) for n in ("o", "p", "d"))
     for d in (ld_o, ld_p, ld_d):
         os.makedirs(d)
-    history, out, ck = (os.path.join(workdir, n) for n in ("history", "out", "ck"))
+    out, ck = (os.path.join(workdir, n) for n in ("out", "ck"))
     land(envelope(spark, [("u", "GOLD", 0, 0, 0)]), os.path.join(ld_p, "profile_log-0.parquet"))
     discounts = [('{"profile":"GOLD","amount":0.9}', 0), ('{"profile":"GOLD","amount":0.5}', 1)]
     for i, (value, offset) in enumerate(discounts):
         land(envelope(spark, [("GOLD", value, 0, offset, offset)]), os.path.join(ld_d, f"discount_log-{i}.parquet"))
         land(envelope(spark, [("u", order % i, 0, i, 100 + i)]), os.path.join(ld_o, f"order_log-{i}.parquet"))
         enrich.enrich_stream(spark, read_stream_dir(spark, ld_o, "order_log"),
-                             read_stream_dir(spark, ld_p, "profile_log"), history, out, ck,
+                             read_stream_dir(spark, ld_p, "profile_log"), out, ck,
                              discounts=lambda: spark.read.schema(ENVELOPE).parquet(ld_d), price=True)
     assert collect(spark.read.parquet(out), "order_id", "amount") == [("o0", 90.0), ("o1", 50.0)]
 
