@@ -13,6 +13,7 @@ from eventloom.operators.decode import (decode_discounts, decode_orders, decode_
                                         decode_profiles, strict)
 from eventloom.plans import orders as plan
 from eventloom.sources import topics
+from eventloom.sources.tables import read_table
 
 ORDER_DECODED = ["partition", "offset", "user_key", "ts", "order_id", "user_id", "products",
                  "amount", "valid", "error"]
@@ -102,9 +103,14 @@ class OrderRun(Run):
         """The rejects of every topic this run ingested, in one job."""
         self.write_rejects_of(list(self._typed.values()))
 
+    def order_times(self) -> DataFrame:
+        """Users and times of all order records, read without their values."""
+        return read_table(self.spark, self.tables_dir, "order_log").select(
+            F.col("key").cast("string").alias("user_key"), F.col("timestamp").alias("ts"))
+
     def with_profile(self) -> DataFrame:
         keyed = self.orders().where(F.col("user_key").isNotNull())
-        return plan.orders_with_profile(keyed, self.profiles())
+        return plan.orders_with_profile(keyed, self.profiles(), self.order_times())
 
     def with_discount(self) -> DataFrame:
         return plan.orders_with_discount(self.with_profile(), self.discounts())
@@ -268,7 +274,7 @@ def paid_orders_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unenriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders dropped before payment matching, with the reason."""
     run = OrderRun(spark, tables_dir, "unenriched_orders")
-    return plan.unenriched(run.orders(), run.profiles(), run.discounts())
+    return plan.unenriched(run.orders(), run.profiles(), run.discounts(), run.order_times())
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The three joins of the order job: as-of, replicated lookup and interval.
 
 * The as-of join attaches the table value current at each record's time. It
-  is an equi-join on the key against the table's validity intervals, so Spark
-  plans an ordinary shuffle join; AQE splits a hot key's partition on the
-  record side, and each record matches at most one interval.
+  orders records and changes by time and carries the latest change along, a
+  time bucket of a key at a time.
 * The lookup joins a small table copied to every node. The copy is made only
   after its row count has been checked against a bound; beyond the bound the
   join falls back to a shuffle join.
@@ -14,8 +13,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The replicated-table bound: a lookup table is copied to every node only when
@@ -33,23 +33,35 @@ def checked_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(table) if n <= max_rows else table
 
 
-def asof_join(records: DataFrame, versions: DataFrame, record_key: str, record_ts: str,
-              version_key: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
-              how: str = "inner") -> DataFrame:
-    """Attach to each record the version whose interval holds the record's time.
+def asof_join(records: DataFrame, changes: DataFrame, key: str, ts: str, order: Sequence[str], name: str,
+              moments: DataFrame | None = None, bucket: str = "day") -> DataFrame:
+    """Attach to each record the latest change of its key at or before its time.
 
-    ``versions`` holds non-overlapping ``[valid_from, valid_to)`` intervals per
-    key (``valid_to`` null meaning open), as ``profile_versions`` produces. A
-    record before every version, or inside a gap (after a deletion), gets no
-    match.
+    ``changes`` has the columns ``key`` and ``ts``, the ``order`` columns, which
+    decide between changes of one time, and any others. The latest change is
+    added as struct ``name`` of all these columns but the key; it is null for a
+    record before every change, or without a key.
+
+    Records and changes are put in time order per (key, time bucket), and the
+    latest change so far is carried along, so the work is linear and a key's
+    history spreads over many tasks. What was current when a bucket began comes
+    from a table of one row per (key, bucket). ``moments`` may give the records'
+    keys and times, or more than those, where they are cheaper to read apart.
     """
-    r, v = records.alias("r"), versions.alias("v")
-    cond = (
-        (F.col(f"r.{record_key}") == F.col(f"v.{version_key}"))
-        & (F.col(f"v.{valid_from}") <= F.col(f"r.{record_ts}"))
-        & (F.col(f"v.{valid_to}").isNull() | (F.col(f"r.{record_ts}") < F.col(f"v.{valid_to}")))
-    )
-    return r.join(v, cond, how)
+    carried = [ts, *order, *(c for c in changes.columns if c not in (key, ts, *order))]
+    begins = F.date_trunc(bucket, ts).alias("_bucket")
+    changed = changes.select(key, ts, begins, F.struct(*carried).alias(name))
+    rows = (records.select("*", begins, F.lit(True).alias("_is_record"))
+            .unionByName(changed, allowMissingColumns=True))
+    so_far = Window.partitionBy(key, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    current = rows.withColumn(name, F.max(name).over(so_far)).where(F.col("_is_record"))
+
+    known = (records if moments is None else moments).select(key, begins).distinct()
+    last = known.unionByName(changed.drop(ts), allowMissingColumns=True).groupBy(key, "_bucket").agg(F.max(name).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = last.select(key, "_bucket", F.max("_last").over(earlier).alias("_before")).where(F.col("_before").isNotNull())
+    return (current.join(before, [key, "_bucket"], "left")
+            .select(*records.columns, F.coalesce(name, "_before").alias(name)))
 
 
 # The left side's time bucket, part of the interval join's key; grouping by

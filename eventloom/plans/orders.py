@@ -2,8 +2,8 @@
 profile's current discount, price them, and match them to PAID payments made
 within five minutes either way.
 
-Plan shape: decode (map-only) -> as-of join by user (one exchange; the hot
-reseller key is split by AQE) -> replicated lookup of the discount table (no
+Plan shape: decode (map-only) -> as-of join by user and day (one exchange;
+the hot reseller's days go to different tasks) -> replicated lookup of the discount table (no
 exchange) -> interval join by order id (one exchange). Filters on status and
 validity sit below the joins, so only useful rows are shuffled.
 """
@@ -43,16 +43,24 @@ def current_discounts(discount_log: DataFrame) -> DataFrame:
     return changelog.discount_table(decode_discounts(discount_log))
 
 
-def orders_with_profile(orders: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_current_profile(orders: DataFrame, profiles: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    """Orders with ``current``, the user's latest profile record at the order's time (null if none).
+
+    ``profiles`` are decoded profile records; see ``joins.asof_join`` for ``moments``.
+    """
+    changes = profiles.where(F.col("valid") & F.col("user_key").isNotNull()).select(
+        "user_key", "ts", "offset", "partition", "is_delete", "profile")
+    return joins.asof_join(orders, changes, "user_key", "ts", ["offset", "partition"], "current", moments)
+
+
+def orders_with_profile(orders: DataFrame, profiles: DataFrame, moments: DataFrame | None = None) -> DataFrame:
     """Orders with the user's profile as it was at the order's time.
 
-    ``orders`` are valid orders with a user key; ``profiles`` are decoded
-    profile records. Orders with no current profile (none yet, or deleted)
-    give no row.
+    ``orders`` are valid orders with a user key. Orders with no current profile
+    (none yet, or deleted) give no row.
     """
-    versions = changelog.profile_versions(profiles)
-    joined = joins.asof_join(orders, versions, "user_key", "ts", "user_id")
-    return joined.select(*[F.col(f"r.{c}") for c in records.ORDER_COLUMNS], F.col("v.profile"))
+    return (with_current_profile(orders, profiles, moments).where(~F.col("current.is_delete"))
+            .select(*records.ORDER_COLUMNS, "current.profile"))
 
 
 def orders_with_discount(enriched: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -164,7 +172,8 @@ def publish_paid_orders(spark: SparkSession, paid: DataFrame, topic_dir: str, se
                           PAID_ORDERS_PARTITIONS, PAID_ORDER_IDENTITY)
 
 
-def unenriched(orders: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
+def unenriched(orders: DataFrame, profiles: DataFrame, discounts: DataFrame,
+               moments: DataFrame | None = None) -> DataFrame:
     """Valid orders the job drops before payment matching, with the reason.
 
     ``orders`` are valid orders (null keys included), ``profiles`` decoded
@@ -172,12 +181,9 @@ def unenriched(orders: DataFrame, profiles: DataFrame, discounts: DataFrame) ->
     (null user key), ``no_profile`` (no profile current at the order's time)
     or ``no_discount`` (the current profile has no discount).
     """
-    versions = changelog.profile_versions(profiles)
-    with_profile = joins.asof_join(orders, versions, "user_key", "ts", "user_id", how="left").select(
-        *[F.col(f"r.{c}") for c in ("partition", "offset", "user_key", "ts", "order_id")],
-        F.col("v.profile").alias("profile"),
-        F.col("v.user_id").isNotNull().alias("_has_profile"),
-    )
+    with_profile = with_current_profile(orders, profiles, moments).select(
+        "partition", "offset", "user_key", "ts", "order_id", "current.profile",
+        F.coalesce(~F.col("current.is_delete"), F.lit(False)).alias("_has_profile"))
     table = joins.checked_broadcast(discounts.select("profile", F.lit(True).alias("_has_discount")))
     checked = with_profile.join(table, "profile", "left")
     reason = (F.when(F.col("user_key").isNull(), F.lit("no_key"))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.operators import decode, records
+from eventloom.operators import decode, joins, records
 from eventloom.plans import orders as plan
 
 from helpers import T0, envelope
@@ -64,7 +64,7 @@ def _expected(order_rows, profile_rows):
     return out
 
 
-def test_hot_user_is_split_and_enrichment_stays_whole(spark, skew_settings):
+def test_enrichment_with_a_hot_user_stays_whole(spark, skew_settings):
     orders_log, profile_log = _skewed_inputs(spark)
     orders = records.valid_orders(decode.decode_orders(orders_log))
     enriched = plan.orders_with_profile(orders, decode.decode_profiles(profile_log))
@@ -75,8 +75,23 @@ def test_hot_user_is_split_and_enrichment_stays_whole(spark, skew_settings):
                      (r["timestamp"] - T0).total_seconds()) for r in profile_log.collect()]
     assert got == _expected(order_rows, profile_rows)
     assert len(got) == 1200 - sum(1 for i in range(0, 1200, 3) if i * 1440 < 600)
-    final_plan = enriched._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin(skew=true)" in final_plan, "the hot user's partition is split"
+
+
+def test_one_user_with_a_long_history_spreads_over_tasks(spark):
+    # Made-up orders every 25 s and profile changes every 250 s, in 29 days.
+    orders = spark.range(100_000).select(F.lit("u").alias("k"), F.col("id").alias("order"),
+                                         F.timestamp_seconds(F.col("id") * 25 + 7).alias("ts"))
+    changes = spark.range(10_000).select(F.lit("u").alias("k"), F.timestamp_seconds(F.col("id") * 250).alias("ts"),
+                                         F.col("id").alias("offset"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = joins.asof_join(orders, changes, "k", "ts", ["offset"], "current")
+        right = F.col("current.offset") == F.floor((F.col("order") * 25 + 7) / 250)
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_if(right).alias("right")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(t["right"] for t in tasks) == 100_000
+    assert len(tasks) > 1 and max(t["n"] for t in tasks) < 70_000
 
 
 def test_hot_order_id_pairs_are_all_found(spark, skew_settings):

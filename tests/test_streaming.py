@@ -120,7 +120,7 @@ def test_enrichment_over_time_slices_equals_batch(spark, workdir, sf001):
                              out, ck)
     got = spark.read.parquet(out)
     expected = order_jobs.orders_with_profile(spark, sf001)
-    cols = ["partition", "offset", "profile"]
+    cols = ["partition", "offset", "profile", "ts", "order_id", "user_id", "products", "amount"]
     assert collect(got, *cols) == collect(expected, *cols)
 
 
