@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventloom.session import apply_settings, new_run_dir, path_size
 from eventloom.operators.decode import rejects
@@ -15,14 +16,27 @@ from eventloom.sources.tables import read_table, table_path
 SPREAD_MIN_BYTES = 1 << 20
 
 
+def content_name(prefix: str, rows: DataFrame, columns: list[str]) -> str:
+    """A batch name that depends on nothing but the ``columns`` of all rows."""
+    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
+    total = rows.agg(F.count("*").alias("n"), F.sum(row_hash).alias("hash")).first()
+    return f"{prefix}-{total['n']}-{int(total['hash'] or 0) % (1 << 64):016x}"
+
+
 class Run:
-    """One run of a job: its session, input folder and private output folder."""
+    """One run of a job: its session, input folder and private output folder.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, job: str):
+    What a job must remember (commits, stores, topics) lies in ``state_dir``: a
+    later run with the same folder carries on where this one ended. Without one
+    the run starts from nothing and keeps its state in its own folder.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str, state_dir: str | None = None):
         apply_settings(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self.dir = new_run_dir(spark, job)
+        self.state_dir = (state_dir or self.dir).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         """Read an input table, spread over all cores if it is split too coarsely.
@@ -43,6 +57,9 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
 
+    def state(self, name: str) -> str:
+        return f"{self.state_dir}/{name}"
+
     def ingest(self, name: str, decoder: Callable[..., DataFrame],
                rejects: bool = True) -> str:
         """Decode topic table ``name`` once into a typed table; returns its folder."""

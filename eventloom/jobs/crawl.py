@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.jobs.common import Run
+from eventloom.jobs.common import Run, content_name
 from eventloom.operators import changelog, crawl
 from eventloom.operators.decode import decode_tasks, strict
 from eventloom.plans import crawl as plan
@@ -57,11 +55,6 @@ FROM checked
 """
 
 
-def _batch(job: str, tables_dir: str) -> str:
-    """A batch name that is the same for every run over the same input."""
-    return f"{job}-{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}"
-
-
 def _validated(run: Run) -> DataFrame:
     """Validated requests, written once per run and read back."""
     return run.write(crawl.validate_requests(run.table("crawl_requests")), "validated")
@@ -86,20 +79,25 @@ def crawl_task_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.create_tasks(crawl.validate_requests(run.table("crawl_requests")))
 
 
-def tasks_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the new tasks to the task store; returns the appended documents."""
-    run = Run(spark, tables_dir, "tasks_insert")
+def tasks_insert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Append the new tasks to the task store; returns the appended documents.
+
+    With a lasting ``state_dir`` a rerun over the same requests adds nothing and
+    returns their documents again; later requests give a batch of new tasks.
+    """
+    run = Run(spark, tables_dir, "tasks_insert", state_dir)
     tasks = crawl.create_tasks(_validated(run))
-    return documents.insert_tasks(spark, tasks, run.table("task_store"), run.path("store"),
-                                  _batch("tasks_insert", tables_dir))
+    return documents.insert_tasks(spark, tasks, run.table("task_store"), run.state("store"),
+                                  content_name("requests", tasks, ["id"]))
 
 
-def crawl_task_submit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crawl_task_submit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Validate, store, publish and report one outcome per request."""
-    run = Run(spark, tables_dir, "crawl_task_submit")
-    outcomes = plan.submit(spark, _validated(run), run.table("task_store"), run.path("store"),
-                           run.path("topics/submitted-crawl-tasks"), run.table("task_log"),
-                           _batch("crawl_task_submit", tables_dir))
+    run = Run(spark, tables_dir, "crawl_task_submit", state_dir)
+    validated = _validated(run)
+    outcomes = plan.submit(spark, validated, run.table("task_store"), run.state("store"),
+                           run.state("topics/submitted-crawl-tasks"), run.table("task_log"),
+                           content_name("requests", validated, ["request_id"]))
     return run.write(outcomes, "outcomes")
 
 
@@ -147,10 +145,13 @@ def crawl_check_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.check_requests(crawl.validate_requests(run.table("crawl_requests")), _latest(run))
 
 
-def task_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the tasks the task-runner group has not consumed, then commit its position."""
-    run = Run(spark, tables_dir, "task_runner")
-    commits_dir = run.path("commits")
+def task_runner(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Check the tasks the task-runner group has not consumed, then commit its position.
+
+    With a lasting ``state_dir`` the next call checks only tasks published since.
+    """
+    run = Run(spark, tables_dir, "task_runner", state_dir)
+    commits_dir = run.state("commits")
     positions = consumers.positions_from(spark, run.table("consumer_offsets"), commits_dir)
     result = run.write(plan.run_tasks(spark, run.table("task_log"), positions, _latest(run)), "checked")
     consumers.commit(spark, result, commits_dir, plan.TASK_RUNNER_GROUP, plan.TASK_TOPIC, "task_runner")
@@ -176,14 +177,14 @@ def duplicate_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.duplicate_publications(run.table("task_log"))
 
 
-def tasks_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tasks_republish(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Publish stored but unpublished tasks once; returns the appended records."""
-    run = Run(spark, tables_dir, "tasks_republish")
-    topic_dir = run.path("topics/submitted-crawl-tasks")
+    run = Run(spark, tables_dir, "tasks_republish", state_dir)
+    topic_dir = run.state("topics/submitted-crawl-tasks")
     task_log = run.table("task_log").unionByName(topics.read_topic(spark, topic_dir))
-    plan.republish(spark, run.table("task_store"), task_log, topic_dir,
-                   _batch("tasks_republish", tables_dir))
-    return topics.read_topic(spark, topic_dir).select("key", "value")
+    missing = run.write(plan.unpublished_records(run.table("task_store"), task_log), "missing")
+    plan.publish_tasks(spark, missing, task_log, topic_dir, content_name("republish", missing, ["value"]))
+    return missing.select("key", "value")
 
 
 def task_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

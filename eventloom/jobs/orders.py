@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.jobs.common import Run
+from eventloom.jobs.common import Run, content_name
 from eventloom.operators import changelog, merge, records
 from eventloom.operators.decode import (decode_discounts, decode_orders, decode_payments,
                                         decode_profiles, strict)
@@ -66,8 +66,9 @@ class OrderRun(Run):
     only return rows.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, job: str, materialize: bool = False):
-        super().__init__(spark, tables_dir, job)
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str, materialize: bool = False,
+                 state_dir: str | None = None):
+        super().__init__(spark, tables_dir, job, state_dir)
         self.materialize = materialize
         self._typed: dict[str, str] = {}
 
@@ -179,14 +180,13 @@ def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.profile_versions(decode_profiles(run.table("profile_log")))
 
 
-def profile_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def profile_table_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the profile changelog into a stored current-profile table; returns the table.
 
-    The stored table lives in the run folder; each later call of
-    ``merge.merge_changes`` with the same folder merges only newer records.
+    With a lasting ``state_dir`` the next call merges only newer records.
     """
-    run = Run(spark, tables_dir, "profile_table_merge")
-    return merge.merge_changes(spark, run.table("profile_log"), run.path("profile_table"))
+    run = Run(spark, tables_dir, "profile_table_merge", state_dir)
+    return merge.merge_changes(spark, run.table("profile_log"), run.state("profile_table"))
 
 
 # Record operators ------------------------------------------------------------
@@ -260,17 +260,32 @@ def paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def paid_orders_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The paid-orders topic after publishing this input's paid orders."""
-    run = OrderRun(spark, tables_dir, "paid_orders_publish", materialize=True)
+def paid_orders_publish(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The paid-orders topic after publishing the paid orders that it lacks.
+
+    With a lasting ``state_dir`` a rerun adds nothing, and a run over a grown
+    input adds what is new.
+    """
+    run = OrderRun(spark, tables_dir, "paid_orders_publish", materialize=True, state_dir=state_dir)
     paid = run.write(run.paid(), "paid_orders")
     run.write_rejects()
-    topic_dir = run.path("topics/paid-orders")
-    segment = _segment("paid_orders", tables_dir)
-    plan.publish_paid_orders(spark, paid, topic_dir, segment)
+    topic_dir = run.state("topics/paid-orders")
+    repair_paid_orders(run, paid, topic_dir)
     return topics.read_topic(spark, topic_dir)
 
 
+def repair_paid_orders(run: Run, paid: DataFrame, topic_dir: str) -> DataFrame:
+    """Append the paid orders that a topic lacks; returns how many it lacked per order and time.
+
+    A second repair finds nothing missing and appends nothing.
+    """
+    topic = topics.read_topic(run.spark, topic_dir)
+    lacking = run.write(plan.missing_paid_orders(paid, topic), "missing")
+    rows = run.write(plan.rows_to_publish(paid, lacking), "to_publish")
+    plan.publish_paid_orders(run.spark, rows, topic_dir, content_name("paid-orders", rows, plan.PAID_ORDER_IDENTITY))
+    return lacking
+
+
 def unenriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders dropped before payment matching, with the reason."""
     run = OrderRun(spark, tables_dir, "unenriched_orders")

@@ -77,21 +77,21 @@ def speeds_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.typed(folder, SPEED_COLUMNS)
 
 
-def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_rejects(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every undecodable record of every topic, with its raw bytes, in one table.
 
     All six topics are decoded in one plan and written in one job. The table
     is partitioned by topic and each topic's partition is replaced whole on
     rerun, so reruns never duplicate a reject.
     """
-    run = Run(spark, tables_dir, "decode_rejects")
+    run = Run(spark, tables_dir, "decode_rejects", state_dir)
     every = None
     for name, decoder in DECODERS.items():
         invalid = rejects(decoder(run.table(name), raw=True))
         every = invalid if every is None else every.unionByName(invalid)
     (every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic").parquet(run.path("rejects")))
-    return read_rejects(spark, run.path("rejects"))
+     .partitionBy("topic").parquet(run.state("rejects")))
+    return read_rejects(spark, run.state("rejects"))
 
 
 def consumer_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,11 +123,14 @@ def deliver_speeds(spark: SparkSession, speed_log: DataFrame, base_commits: Data
     return delivered
 
 
-def speed_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver unread car-speed records to the speed-printer group and commit."""
-    run = Run(spark, tables_dir, "speed_consumer")
+def speed_consumer(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Deliver unread car-speed records to the speed-printer group and commit.
+
+    With a lasting ``state_dir`` the next call delivers only what arrived since.
+    """
+    run = Run(spark, tables_dir, "speed_consumer", state_dir)
     return deliver_speeds(spark, run.table("speed_log"), run.table("consumer_offsets"),
-                          run.path("commits"), run.path("delivered"))
+                          run.state("commits"), run.path("delivered"))
 
 
 def speed_replay(spark: SparkSession, tables_dir: str, partition: int = 0,

@@ -128,18 +128,19 @@ def submit(spark: SparkSession, validated: DataFrame, store_base: DataFrame, sto
     )
 
 
-def republish(spark: SparkSession, docs: DataFrame, task_log: DataFrame, topic_dir: str,
-              batch: str) -> DataFrame:
-    """Publish each distinct stored-but-unpublished task once; returns what was appended.
+def unpublished_records(docs: DataFrame, task_log: DataFrame) -> DataFrame:
+    """One topic record for each distinct stored task that was never published.
 
-    ``task_log`` is the topic as it is (the dump plus anything this folder
-    published), so a rerun finds nothing unpublished and appends nothing.
+    ``task_log`` is the topic as it is, records appended earlier included, so
+    that a rerun finds nothing.
     """
-    missing = unpublished(docs, task_log).select(*TASK_FIELDS).distinct()
-    records = encode_tasks(missing)
+    return encode_tasks(unpublished(docs, task_log).select(*TASK_FIELDS).distinct())
+
+
+def publish_tasks(spark: SparkSession, records: DataFrame, task_log: DataFrame, topic_dir: str, batch: str) -> None:
+    """Append task records to the topic, whose records so far are ``task_log``."""
     topics.publish(spark, records, topic_dir, TASK_TOPIC, batch, TASK_TOPIC_PARTITIONS,
                    ["key", "value"], existing=task_log)
-    return records.select("key", "value")
 
 
 def run_tasks(spark: SparkSession, task_log: DataFrame, positions: DataFrame, latest: DataFrame,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import jsontext as J
@@ -172,6 +172,27 @@ def publish_paid_orders(spark: SparkSession, paid: DataFrame, topic_dir: str, se
                           PAID_ORDERS_PARTITIONS, PAID_ORDER_IDENTITY)
 
 
+def missing_paid_orders(paid: DataFrame, topic: DataFrame) -> DataFrame:
+    """The (order_id, ts) of which ``paid`` has more rows than the paid-orders topic has records.
+
+    Columns: order_id, ts and missing, the difference. Amounts aren't compared,
+    because a stream may have used an older discount.
+    """
+    held = topic.groupBy(F.col("key").cast("string").alias("order_id"), F.col("timestamp").alias("ts")).agg(
+        F.count("*").alias("_held"))
+    return (paid.groupBy("order_id", "ts").agg(F.count("*").alias("_wanted"))
+            .join(held, ["order_id", "ts"], "left")
+            .withColumn("missing", F.col("_wanted") - F.coalesce("_held", F.lit(0)))
+            .where(F.col("missing") > 0).select("order_id", "ts", "missing"))
+
+
+def rows_to_publish(paid: DataFrame, missing: DataFrame) -> DataFrame:
+    """As many rows of ``paid`` as are ``missing`` per (order_id, ts), the latest records first."""
+    newest = Window.partitionBy("order_id", "ts").orderBy(*[F.desc(c) for c in PAID_ORDER_IDENTITY])
+    return (paid.join(missing, ["order_id", "ts"]).withColumn("_n", F.row_number().over(newest))
+            .where(F.col("_n") <= F.col("missing")).select(*paid.columns))
+
+
 def unenriched(orders: DataFrame, profiles: DataFrame, discounts: DataFrame,
                moments: DataFrame | None = None) -> DataFrame:
     """Valid orders the job drops before payment matching, with the reason.

@@ -123,12 +123,13 @@ def test_unpublished_and_republish_reconcile(spark, request, workdir, folder):
     expected_missing = _unpublished_model(tables_dir)
     assert collect(missing, "oid") == sorted((o,) for o in expected_missing)
     topic_dir = os.path.join(workdir, "topic")
-    appended = plan.republish(spark, docs, log, topic_dir, "r1")
+    appended = plan.unpublished_records(docs, log)
+    plan.publish_tasks(spark, appended, log, topic_dir, "r1")
     distinct_missing = missing.select("id", "url", "pattern", "depth").distinct().count()
     assert topics.read_topic(spark, topic_dir).count() == distinct_missing
     after = log.unionByName(topics.read_topic(spark, topic_dir))
     assert plan.unpublished(docs, after).count() == 0
-    plan.republish(spark, docs, after, topic_dir, "r2")
+    plan.publish_tasks(spark, plan.unpublished_records(docs, after), after, topic_dir, "r2")
     assert topics.read_topic(spark, topic_dir).count() == distinct_missing
     for r in appended.collect():
         value = json.loads(r["value"])
