@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventloom.session import apply_settings, new_run_dir, path_size
 from eventloom.operators.decode import rejects
@@ -16,13 +15,6 @@ from eventloom.sources.tables import read_table, table_path
 SPREAD_MIN_BYTES = 1 << 20
 
 
-def content_name(prefix: str, rows: DataFrame, columns: list[str]) -> str:
-    """A batch name that depends on nothing but the ``columns`` of all rows."""
-    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
-    total = rows.agg(F.count("*").alias("n"), F.sum(row_hash).alias("hash")).first()
-    return f"{prefix}-{total['n']}-{int(total['hash'] or 0) % (1 << 64):016x}"
-
-
 class Run:
     """One run of a job: its session, input folder and private output folder.
 

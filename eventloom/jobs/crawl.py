@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.jobs.common import Run, content_name
+from eventloom.jobs.common import Run
 from eventloom.operators import changelog, crawl
 from eventloom.operators.decode import decode_tasks, strict
 from eventloom.plans import crawl as plan
@@ -88,7 +88,7 @@ def tasks_insert(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     run = Run(spark, tables_dir, "tasks_insert", state_dir)
     tasks = crawl.create_tasks(_validated(run))
     return documents.insert_tasks(spark, tasks, run.table("task_store"), run.state("store"),
-                                  content_name("requests", tasks, ["id"]))
+                                  topics.content_name("requests", tasks, ["id"]))
 
 
 def crawl_task_submit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def crawl_task_submit(spark: SparkSession, tables_dir: str, state_dir: str | Non
     validated = _validated(run)
     outcomes = plan.submit(spark, validated, run.table("task_store"), run.state("store"),
                            run.state("topics/submitted-crawl-tasks"), run.table("task_log"),
-                           content_name("requests", validated, ["request_id"]))
+                           topics.content_name("requests", validated, ["request_id"]))
     return run.write(outcomes, "outcomes")
 
 
@@ -165,6 +165,28 @@ def crawl_to_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.crawl_to_depth(run.table("task_store"), latest)
 
 
+def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The urls to fetch next: reached by stored tasks, but without a usable page."""
+    run = Run(spark, tables_dir, "crawl_frontier")
+    latest = run.write(_latest(run), "latest_fetches")
+    return crawl.crawl_frontier(run.table("task_store"), latest)
+
+
+def crawl_service(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Crawl every submitted task, publish its result and keep one report for it.
+
+    Returns the reports table. Tasks with a report are not crawled again, so with
+    a lasting ``state_dir`` a rerun adds no result and no report. Undecodable task
+    records go to a rejects table.
+    """
+    run = Run(spark, tables_dir, "crawl_service", state_dir)
+    typed = run.ingest("task_log", decode_tasks)
+    reports_dir = run.state("reports")
+    plan.report_tasks(spark, run.typed(typed, plan.TASK_FIELDS, valid_only=True),
+                      run.write(_latest(run), "latest_fetches"), reports_dir, run.state("topics/crawl-results"))
+    return plan.read_reports(spark, reports_dir)
+
+
 def unpublished_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored tasks that were never published to the task topic."""
     run = Run(spark, tables_dir, "unpublished_tasks")
@@ -183,7 +205,7 @@ def tasks_republish(spark: SparkSession, tables_dir: str, state_dir: str | None
     topic_dir = run.state("topics/submitted-crawl-tasks")
     task_log = run.table("task_log").unionByName(topics.read_topic(spark, topic_dir))
     missing = run.write(plan.unpublished_records(run.table("task_store"), task_log), "missing")
-    plan.publish_tasks(spark, missing, task_log, topic_dir, content_name("republish", missing, ["value"]))
+    plan.publish_tasks(spark, missing, task_log, topic_dir, topics.content_name("republish", missing, ["value"]))
     return missing.select("key", "value")
 
 

@@ -7,10 +7,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.jobs.common import Run, content_name
+from eventloom.jobs.common import Run
 from eventloom.operators import changelog, merge, records
 from eventloom.operators.decode import (decode_discounts, decode_orders, decode_payments,
                                         decode_profiles, strict)
+from eventloom.plans import baskets
 from eventloom.plans import orders as plan
 from eventloom.sources import topics
 from eventloom.sources.tables import read_table
@@ -282,10 +283,40 @@ def repair_paid_orders(run: Run, paid: DataFrame, topic_dir: str) -> DataFrame:
     topic = topics.read_topic(run.spark, topic_dir)
     lacking = run.write(plan.missing_paid_orders(paid, topic), "missing")
     rows = run.write(plan.rows_to_publish(paid, lacking), "to_publish")
-    plan.publish_paid_orders(run.spark, rows, topic_dir, content_name("paid-orders", rows, plan.PAID_ORDER_IDENTITY))
+    plan.publish_paid_orders(run.spark, rows, topic_dir, topics.content_name("paid-orders", rows, plan.PAID_ORDER_IDENTITY))
     return lacking
 
 
+def repriced_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that a rerun prices or drops differently, because discounts changed since."""
+    run = OrderRun(spark, tables_dir, "repriced_orders")
+    enriched = run.write(run.with_profile().drop("products"), "enriched")
+    return plan.repriced_orders(enriched, decode_discounts(run.table("discount_log")), run.discounts())
+
+
+def paid_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid orders and discounted revenue per day and profile."""
+    run = OrderRun(spark, tables_dir, "paid_revenue_by_day")
+    enriched = run.write(run.with_profile(), "enriched")
+    priced = plan.discounted_orders(plan.orders_with_discount(enriched, run.discounts()))
+    return plan.revenue_by_day(plan.match_paid(priced, run.payments()), enriched)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products found together in at least 1 in 1,000 orders."""
+    run = OrderRun(spark, tables_dir, "products_bought_together")
+    return baskets.products_bought_together(run.write(run.orders().select("order_id", "products"), "orders"))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten products for each user that go with what the user ordered."""
+    run = OrderRun(spark, tables_dir, "product_recommendations")
+    orders = run.write(run.orders().select("order_id", "user_key", "products"), "orders")
+    owned = orders.where(F.col("user_key").isNotNull()).select(
+        F.col("user_key").alias("user_id"), F.explode("products").alias("product"))
+    return baskets.recommend(owned, run.write(baskets.products_bought_together(orders), "pairs"))
+
+
 def unenriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders dropped before payment matching, with the reason."""
     run = OrderRun(spark, tables_dir, "unenriched_orders")

@@ -18,7 +18,7 @@ from eventloom.sources import topics
 from eventloom.sources.tables import read_table, read_table_stream
 from eventloom.streaming import consumers as stream_consumers
 from eventloom.streaming import crawl as stream_crawl
-from eventloom.streaming import enrich, ingest, pairs, tables
+from eventloom.streaming import enrich, ingest, pairs, speeds, tables
 from eventloom.streaming.runner import BATCH_COLUMN, dropped_by_watermark
 
 PAYMENT_COLUMNS = ["partition", "offset", "order_key", "ts", "order_id", "status"]
@@ -139,6 +139,20 @@ def speed_consumer_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.batches("delivered", stream_consumers.SPEED_COLUMNS)
 
 
+def car_speeds_by_day_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily speed statistics per car, kept up to date while readings arrive."""
+    run = StreamRun(spark, tables_dir, "car_speeds_by_day_stream")
+    speeds.maintain_daily_speeds(spark, run.stream("speed_log"), run.path("changes"), run.checkpoint("speeds"))
+    return speeds.daily_speeds(spark, run.path("changes"))
+
+
+def driver_notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One notice each time a car goes above the speed limit."""
+    run = StreamRun(spark, tables_dir, "driver_notifications_stream")
+    speeds.notify_drivers(spark, run.stream("speed_log"), run.path("notices"), run.checkpoint("notices"))
+    return run.batches("notices", ["partition", "offset", "car_id", "ts", "speed", "msg"])
+
+
 def crawl_task_submit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Submit crawl requests continuously; returns the outcome of every request."""
     run = StreamRun(spark, tables_dir, "crawl_task_submit_stream")

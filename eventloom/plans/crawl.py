@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import jsontext as J
 from eventloom.operators import crawl
 from eventloom.operators.decode import decode_tasks
+from eventloom.session import empty_frame, path_exists
 from eventloom.sources import consumers, documents, topics
 
 TASK_TOPIC = "submitted-crawl-tasks"
@@ -19,6 +20,8 @@ TASK_RUNNER_GROUP = "task-runner"
 SUBMITTED = "task submitted"
 SAVE_FAILED = "could not save task: "
 TASK_FIELDS = ["id", "url", "pattern", "depth"]
+RESULT_TOPIC = "crawl-results"
+REPORT = "id long, url string, pattern string, depth int, status int, pages long, found array<string>"
 
 
 def encode_tasks(docs: DataFrame) -> DataFrame:
@@ -143,6 +146,34 @@ def publish_tasks(spark: SparkSession, records: DataFrame, task_log: DataFrame,
                    ["key", "value"], existing=task_log)
 
 
+def read_reports(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """The reports of all tasks crawled so far (none before the first run)."""
+    if not path_exists(spark, reports_dir):
+        return empty_frame(spark, REPORT)
+    return spark.read.schema(REPORT).parquet(reports_dir)
+
+
+def report_tasks(spark: SparkSession, tasks: DataFrame, latest: DataFrame, reports_dir: str, topic_dir: str) -> None:
+    """Crawl the ``tasks`` that have no report yet; publish and report their results.
+
+    A batch is named by its tasks. Its results are published before its reports
+    become visible: a run stopped in between crawls the same tasks again, under
+    the same name, and publishes nothing twice.
+    """
+    reported = read_reports(spark, reports_dir).select(*[F.col(c).alias(f"_{c}") for c in TASK_FIELDS])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TASK_FIELDS]
+    new = tasks.distinct().join(reported, same, "left_anti").checkpoint()
+    if new.isEmpty():
+        return
+    reports = crawl.crawl_reports(new, latest).checkpoint()
+    records = reports.select(J.json_string_bytes(F.col("id").cast("string")).alias("key"),
+                             J.compact_json_bytes(F.struct(*reports.columns)).alias("value"),
+                             F.current_timestamp().alias("timestamp"))
+    topics.publish(spark, records, topic_dir, RESULT_TOPIC, topics.content_name("crawled", new, TASK_FIELDS),
+                   TASK_TOPIC_PARTITIONS, ["key", "value"])
+    reports.write.mode("append").parquet(reports_dir)
+
+
 def run_tasks(spark: SparkSession, task_log: DataFrame, positions: DataFrame, latest: DataFrame,
               group: str = TASK_RUNNER_GROUP) -> DataFrame:
     """Check the tasks a group has not consumed yet against the fetched pages.

@@ -172,6 +172,41 @@ def publish_paid_orders(spark: SparkSession, paid: DataFrame, topic_dir: str, se
                           PAID_ORDERS_PARTITIONS, PAID_ORDER_IDENTITY)
 
 
+def repriced_orders(enriched: DataFrame, discounts: DataFrame, current: DataFrame) -> DataFrame:
+    """Orders whose profile has another discount now than at the order's time.
+
+    ``enriched`` (orders with their profile) is read twice, so it should be a
+    stored table; ``discounts`` are decoded discount records and ``current`` is
+    the discount table. A null factor stands for no discount. difference is what
+    the order's price changes by, null if either factor is.
+    """
+    changes = discounts.where(F.col("valid") & F.col("profile_key").isNotNull()).select(
+        F.col("profile_key").alias("profile"), "ts", "offset", "partition",
+        F.when(~F.col("is_delete"), F.col("factor")).alias("factor"))
+    # Few profiles share all orders: hours spread them over more tasks than days.
+    then = joins.asof_join(enriched, changes, "profile", "ts", ["offset", "partition"], "_then", bucket="hour")
+    now = joins.checked_broadcast(current.select("profile", F.col("factor").alias("factor_now")))
+    both = then.join(now, "profile", "left").withColumn("factor_then", F.col("_then.factor"))
+    return both.where(~F.col("factor_then").eqNullSafe(F.col("factor_now"))).select(
+        "partition", "offset", "order_id", "user_key", "ts", "profile", "amount", "factor_then", "factor_now",
+        (F.col("amount") * (F.col("factor_now") - F.col("factor_then"))).alias("difference"))
+
+
+def revenue_by_day(paid: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Paid orders and their discounted revenue per UTC day and profile.
+
+    Each order id counts once, through its ``paid`` row with the smallest (ts,
+    order_partition, order_offset), under the profile that ``enriched`` gives
+    that order record.
+    """
+    first = paid.groupBy("order_id").agg(
+        F.min(F.struct("ts", "order_partition", "order_offset", "payment_partition", "payment_offset", "amount")).alias("o"))
+    profiles = enriched.select(F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "profile")
+    return (first.select("o.*").join(profiles, ["order_partition", "order_offset"])
+            .groupBy(F.to_date("ts").alias("day"), "profile")
+            .agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue")))
+
+
 def missing_paid_orders(paid: DataFrame, topic: DataFrame) -> DataFrame:
     """The (order_id, ts) of which ``paid`` has more rows than the paid-orders topic has records.
 

@@ -328,30 +328,22 @@ def page_status(pages: dict[str, dict], url: str, pattern: str) -> tuple[int, in
     return (200 if pattern in page["body"] else 404), page["fetch_id"]
 
 
+def reached(pages: dict[str, dict], task: dict) -> dict[str, int]:
+    """The urls a task reaches within its depth, with their fewest hops."""
+    if task["url"] is None or task["pattern"] is None or (task["depth"] or 0) < 0:
+        return {}
+    hops, frontier = {task["url"]: 0}, [task["url"]]
+    for hop in range(1, (task["depth"] or 0) + 1):
+        links = [v for u in frontier if u in pages and pages[u]["ok"]
+                 for v in re.findall(r'href="([^"]*)"', pages[u]["body"])]
+        frontier = [v for v in dict.fromkeys(links) if v not in hops]
+        hops |= dict.fromkeys(frontier, hop)
+        if not frontier:
+            break
+    return hops
+
+
 def crawl_to_depth(tables_dir: str) -> set[tuple]:
     pages = latest_pages(tables_dir)
-    links = {u: re.findall(r'href="([^"]*)"', p["body"]) for u, p in pages.items() if p["ok"]}
-    out = set()
-    for d in rows(tables_dir, "task_store"):
-        if d["url"] is None or d["pattern"] is None:
-            continue
-        depth = 0 if d["depth"] is None else d["depth"]
-        if depth < 0:
-            continue
-        hops = {d["url"]: 0}
-        frontier = [d["url"]]
-        for hop in range(depth):
-            nxt = []
-            for u in frontier:
-                for v in links.get(u, []):
-                    if v not in hops:
-                        hops[v] = hop + 1
-                        nxt.append(v)
-            frontier = nxt
-            if not frontier:
-                break
-        for u, h in hops.items():
-            page = pages.get(u)
-            if page is not None and page["ok"] and d["pattern"] in page["body"]:
-                out.add((d["oid"], u, h))
-    return out
+    return {(d["oid"], u, h) for d in rows(tables_dir, "task_store") for u, h in reached(pages, d).items()
+            if u in pages and pages[u]["ok"] and d["pattern"] in pages[u]["body"]}

@@ -4,6 +4,7 @@ cases and against the Python model over whole tables."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +173,12 @@ def test_orphan_payments_match_model(spark, sf001):
     expected = sorted((p["partition"], p["offset"]) for p in payments if (p["partition"], p["offset"]) not in matched)
     got = collect(jobs.orphan_payments(spark, sf001), "partition", "offset")
     assert got == expected and len(expected) > 0
+
+
+def test_a_changed_user_rewrites_one_bucket(spark, workdir):
+    store = os.path.join(workdir, "profiles")
+    merge.merge_changes(spark, envelope(spark, [(f"u{i}", "A", 0, i, 0) for i in range(50)]), store, buckets=8)
+    merge.merge_changes(spark, envelope(spark, [("u7", "B", 0, 60, 1)]), store)
+    assert len([n for n in os.listdir(os.path.join(store, "v=0000000002", "state")) if n.startswith("bucket=")]) == 1
+    table = dict(collect(merge.read_table(spark, store), "user_id", "profile"))
+    assert table == {f"u{i}": "A" for i in range(50)} | {"u7": "B"}
