@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.shingles import mix, numbers, slices, text_bytes, word_hashes
@@ -24,6 +24,8 @@ MASKS = ["111111", "1101011001", "11001010011", "1010011011"]
 SPAN = max(map(len, MASKS))
 # Texts of fewer words have masks of their own, with LEAST_WORDS compared words where possible.
 OWN_MASKS_BELOW, LEAST_WORDS = 16, 6
+# Words a benchmark text must have for documents to be dropped for it.
+TELLING_WORDS = 5
 # A passage is the same if of WINDOW aligned words in a row enough are equal; a
 # shorter benchmark text is one window.
 WINDOW = 20
@@ -133,8 +135,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, spark: SparkSession
     """
     scratch = Scratch(spark, "decontaminate")
     items = benchmark.where("item_id is not null").select("item_id", "text")
-    sizes = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), "[ \t-\r]+"), ""))
-    short = sorted(r[0] for r in items.select(sizes.alias("n")).where(
+    short = sorted(r[0] for r in items.select(word_count(F.col("text")).alias("n")).where(
         (F.col("n") > 0) & (F.col("n") < OWN_MASKS_BELOW)).distinct().collect())
     masks = [(mask, 0) for mask in MASKS] + [(mask, size) for size in short for mask in own_masks(size, percent)]
     seeds = scratch.keep(_hits(items, "item_id", masks).where(
@@ -153,9 +154,20 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, spark: SparkSession
         "doc_id", "item_id").agg(F.min("at").alias("word"), F.max("equal_words").alias("equal_words"))
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, spark: SparkSession) -> DataFrame:
-    """The rows of ``documents`` in which no benchmark text was found; columns stay as they are."""
-    found = contaminated(documents, benchmark, spark).select("doc_id").distinct()
+def word_count(text: Column) -> Column:
+    """The number of words of a text; 0 for null."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \t-\r]+"), ""))
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, spark: SparkSession,
+                      least_words: int = TELLING_WORDS) -> DataFrame:
+    """The rows of ``documents`` in which no benchmark text was found; columns stay as they are.
+
+    Benchmark texts of fewer than ``least_words`` words drop no document: they
+    are found in many that have nothing to do with the benchmark.
+    """
+    telling = benchmark.where(word_count(F.col("text")) >= least_words)
+    found = contaminated(documents, telling, spark).select("doc_id").distinct()
     return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
 
 

@@ -100,14 +100,18 @@ def write_shards(documents: DataFrame, spark: SparkSession, folder: str, tokeniz
     Returns slot (0 to the number of sequences - 1, in training order), shard
     (path), position (of its first byte there), ids_crc32, first_doc_id and
     last_doc_id (-1 for a null doc_id). A repeated task writes a new file; only
-    those in the result count.
+    those in the result count. Repeated rows are documents of their own, and
+    other columns are ignored. The order depends on the key and the input only,
+    as long as Spark splits the input in the same way.
     """
     sequences = token_sequences(documents, tokenizer, size)
     scratch = Scratch(spark, "token-shards")
     sequences.write.option("compression", "zstd").parquet(scratch.path("sequences"))
     sequences = spark.read.schema(sequences.schema).parquet(scratch.path("sequences"))
-    # One row per task: the number of its first sequence in the corpus.
-    tasks = sequences.groupBy("task").agg(F.count("*").alias("n")).orderBy("task").toPandas()
+    # One row per task: the number of its first sequence in the corpus. Tasks follow each other by what they hold.
+    opening = F.min_by(F.struct("first_doc_id", "last_doc_id", F.xxhash64("ids")), "number")
+    tasks = sequences.groupBy("task").agg(F.count("*").alias("n"), opening.alias("opening")).orderBy(
+        "opening").select("task", "n").toPandas()
     count = int(tasks["n"].sum())
     bases = spark.createDataFrame(pd.DataFrame({
         "task": tasks["task"].astype(str), "base": tasks["n"].cumsum() - tasks["n"]}), "task string, base long")
@@ -134,7 +138,7 @@ def write_shards(documents: DataFrame, spark: SparkSession, folder: str, tokeniz
         if file:
             file.close()
 
-    ranges = slots.withColumn("_shard", F.floor(F.col("slot") / SHARD_SEQUENCES)).repartition(
+    ranges = slots.withColumn("_shard", F.floor(F.col("slot") / SHARD_SEQUENCES).cast("int")).repartitionById(
         shards, "_shard").drop("_shard").sortWithinPartitions("slot")
     return scratch.keep(ranges.select("slot", "first_doc_id", "last_doc_id", "ids").mapInPandas(
         write, "slot long, first_doc_id long, last_doc_id long, shard string, position long, ids_crc32 long"), "placed")

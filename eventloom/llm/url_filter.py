@@ -85,8 +85,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         reduce(Column.__and__, [F.col(f"w{i}").bitwiseAND(b) != 0 for i, b in enumerate(_bits(F.col("key")))]))
     decided = found.join(listed, "key").where(F.startswith("path", "p")).groupBy("host", "path").agg(F.max("best").alias("best"))
     return judged.join(decided, ["host", "path"], "left").select(
-        *[judged[c] for c in judged.columns], F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        *[judged[c] for c in judged.columns], decided["best"]["rule"].alias("rule"),
+        F.coalesce(decided["best"]["verdict"], F.lit(default)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
