@@ -10,6 +10,7 @@ from eventloom.jobs.common import Run
 from eventloom.operators import changelog
 from eventloom.operators.decode import (decode_discounts, decode_orders, decode_payments,
                                         decode_profiles, decode_speeds, decode_tasks, rejects)
+from eventloom.plans import health
 from eventloom.sources import consumers, topics
 from eventloom.sources.ingest import read_rejects
 
@@ -94,6 +95,12 @@ def decode_rejects(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return read_rejects(spark, run.state("rejects"))
 
 
+def topic_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, rejects, deletions, retries and late records of every topic and day."""
+    run = Run(spark, tables_dir, "topic_health_by_day")
+    return health.topic_health([(run.table(name), decoder) for name, decoder in DECODERS.items()])
+
+
 def consumer_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current committed position of every group on every topic partition."""
     run = Run(spark, tables_dir, "consumer_positions")

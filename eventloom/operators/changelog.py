@@ -123,5 +123,9 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 
 
 def page_latest_fetch(pages: DataFrame) -> DataFrame:
-    """The page state that pattern checks use, without the bodies."""
-    return latest_fetches(pages).drop("body")
+    """The page state that pattern checks use; bodies are measured where they are read and never shuffled."""
+    measured = pages.select("url", "fetch_id", "fetched_at", "status", F.char_length("body").alias("body_chars"))
+    latest = latest_by_key(measured, ["url"], ["fetched_at", "fetch_id"],
+                           ["fetch_id", "fetched_at", "status", "body_chars"])
+    ok = (F.col("status") == 200) & F.col("body_chars").isNotNull()
+    return latest.select("url", "fetch_id", "fetched_at", "status", ok.alias("ok"), "body_chars")

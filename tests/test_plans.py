@@ -37,6 +37,11 @@ def test_interval_join_keys_on_order_and_time_bucket(spark, sf0001):
     assert "_lb" in plan and "_rb" in plan
 
 
+def test_page_bodies_are_not_shuffled(spark, sf0001):
+    exchanges = [line for line in _plan(crawl.page_latest_fetch(spark, sf0001)).splitlines() if "ObjectHash" in line or "Exchange" in line]
+    assert exchanges and not any("body#" in line for line in exchanges)
+
+
 def test_lookup_by_id_is_pushed_to_the_scan(spark, sf0001):
     plan = _plan(crawl.tasks_find_by_id(spark, sf0001))
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,1)]" in plan

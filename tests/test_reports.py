@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from eventloom.jobs import crawl, orders, streams
+from eventloom.jobs import crawl, orders, streams, topics
 from eventloom.sources.tables import read_stream_dir, read_table
 from eventloom.sources.topics import read_topic
 from eventloom.streaming import speeds
@@ -138,3 +139,32 @@ def test_speed_streams_do_not_depend_on_their_cuts(spark, workdir, folder):
         assert {(r.car_id, r.day): (r.readings, r.avg_speed, r.min_speed, r.max_speed) for r in found.collect()} == wanted
     for found in (spark.read.parquet(sent), streams.driver_notifications_stream(spark, folder)):
         assert collect(found, "partition", "offset", "car_id", "speed") == notices
+
+
+def test_topic_health(spark, folder):
+    wanted = defaultdict(Counter)
+    decoders = {"order_log": model.decode_order, "payment_log": model.decode_payment, "profile_log": model.decode_profile,
+                "discount_log": model.decode_discount, "speed_log": model.decode_speed, "task_log": model.decode_task}
+    for name, decoder in decoders.items():
+        newest, seen = {}, set()
+        for r in sorted(model.rows(folder, name), key=lambda r: (r["partition"], r["offset"])):
+            day = wanted[r["topic"], r["timestamp"].date()]
+            content, row = (r["partition"], r["key"], r["value"], r["timestamp"]), decoder(r)
+            day["records"] += 1
+            day["rejects"] += row is not None and not row["valid"]
+            day["deletions"] += r["value"] is None
+            day["repeats"] += content in seen
+            seen.add(content)
+            before = newest.get(r["partition"], r["timestamp"])
+            day["late"] += before - r["timestamp"] > dt.timedelta(hours=24)
+            newest[r["partition"]] = max(before, r["timestamp"])
+    found = topics.topic_health_by_day(spark, folder).collect()
+    names = ["records", "rejects", "deletions", "repeats", "late"]
+    assert {(r.topic, r.day): [r[n] for n in names] for r in found} == {
+        k: [day[n] for n in names] for k, day in wanted.items()}
+
+
+def test_order_products(spark, folder):
+    wanted = sorted((o["partition"], o["offset"], o["products"])
+                    for o in model.decoded(folder, "order_log", model.decode_order) if o["valid"])
+    assert collect(orders.order_products(spark, folder), "partition", "offset", "products") == wanted
