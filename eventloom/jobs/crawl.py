@@ -172,6 +172,12 @@ def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.crawl_frontier(run.table("task_store"), latest)
 
 
+def page_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All known urls ranked by the links between pages, to fetch the most important first."""
+    run = Run(spark, tables_dir, "page_ranks")
+    return crawl.page_ranks(run.write(_latest(run), "latest_fetches"))
+
+
 def crawl_service(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Crawl every submitted task, publish its result and keep one report for it.
 

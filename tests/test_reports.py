@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -102,6 +103,25 @@ def test_crawl_frontier(spark, folder):
     assert collect(crawl.crawl_frontier(spark, folder), "url", "documents", "hops", "last_status") == wanted
 
 
+def test_page_ranks(spark, folder):
+    pages = {u: p["body"] for u, p in model.latest_pages(folder).items() if p["ok"]}
+    links = {u: {v for v in re.findall(r'href="([^"]*)"', body) if v != u} for u, body in pages.items()}
+    urls = set(pages).union(*links.values())
+    rank = dict.fromkeys(urls, 1 / len(urls))
+    for _ in range(120):
+        lost = sum(rank[u] for u in urls if not links.get(u))
+        new = dict.fromkeys(urls, (0.15 + 0.85 * lost) / len(urls))
+        for u, targets in links.items():
+            for v in targets:
+                new[v] += 0.85 * rank[u] / len(targets)
+        rank = new
+    links_in = Counter(v for targets in links.values() for v in targets)
+    found = crawl.page_ranks(spark, folder).collect()
+    assert {r.url: (r.links_in, r.links_out, r.crawled) for r in found} == {
+        u: (links_in[u], len(links.get(u, ())), u in pages) for u in urls}
+    assert all(r.rank == pytest.approx(rank[r.url], rel=1e-3) for r in found)
+
+
 def test_crawl_service_reports_each_task_once(spark, workdir, folder):
     pages, wanted = model.latest_pages(folder), {}
     for task in model.decoded(folder, "task_log", model.decode_task):
