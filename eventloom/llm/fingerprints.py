@@ -3,137 +3,144 @@
 A fingerprint is an invertible Bloom lookup table of the text's paragraph
 digests. Two of them are subtracted cell by cell, which cancels what both texts
 have; peeling the rest recovers the digests that differ. If they are too many
-for the table, larger ones are tried. The tables of a whole Arrow batch are
-handled at once.
+for the fingerprints, larger tables are made of the same digests, one row per
+cell, and peeled for all texts together.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.shingles import mix, numbers
+from eventloom.llm.store import Scratch
 
 # A paragraph is a line, cut every PARAGRAPH_CHARS characters.
 PARAGRAPH_CHARS = 128
 # A table has PARTS parts of SLOTS cells; every digest is in one cell of each part.
 PARTS, SLOTS = 3, 8
-PART_SALTS = numbers(PARTS, 21)
 # The low bits of a digest are a checksum of the others: a cell that holds one digest proves it.
 CHECK_BITS = 20
-CHECK = np.uint64((1 << CHECK_BITS) - 1)
-# Each further attempt has GROWTH times the cells; what MOST_SLOTS don't resolve is compared digest by digest.
-GROWTH, MOST_SLOTS = 4, 1 << 21
-PEEL_ROUNDS = 200
+CHECK = (1 << CHECK_BITS) - 1
+# Rounds of peeling: of a fingerprint, and of a larger table, which takes one part a round.
+ROUNDS, PART_ROUNDS = 8, 18
+TABLE = "struct<cells:array<bigint>,found:array<bigint>>"
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs, their low bits free; null and empty texts have none."""
-    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\n]{{1,{PARAGRAPH_CHARS}}}"), F.lit(0))
-    return F.array_distinct(F.transform(paragraphs, lambda p: F.shiftleft(
-        F.shiftright(F.xxhash64(p), CHECK_BITS), CHECK_BITS)))
+def _checked(digest: Column) -> Column:
+    """``digest`` with its low bits replaced by the checksum of the rest."""
+    body = digest.bitwiseAND(~CHECK)
+    return body.bitwiseOR(F.xxhash64(body).bitwiseAND(CHECK))
+
 
+def _slot(digest: Column, part: Column | int, slots: Column | int) -> Column:
+    """The cell of ``part`` that holds ``digest``; ``slots`` is a power of two."""
+    part = F.lit(part) if isinstance(part, int) else part
+    return F.xxhash64(digest, part).bitwiseAND(slots - 1)
 
-def _checked(digests: np.ndarray) -> np.ndarray:
-    """Digests with their low bits replaced by the checksum of the rest."""
-    body = digests & ~CHECK
-    return body | (mix(body) & CHECK)
 
+def paragraph_digests(text: Column) -> Column:
+    """Distinct digests of a text's paragraphs; null and empty texts have none."""
+    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\n]{{1,{PARAGRAPH_CHARS}}}"), F.lit(0))
+    return F.array_distinct(F.transform(paragraphs, lambda p: _checked(F.xxhash64(p))))
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All digests of a column of arrays in a row, and the number of the row each belongs to."""
-    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-    return _checked(lists.flatten().to_numpy().view(np.uint64)), np.repeat(np.arange(len(lists)), sizes)
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is computed once for all its uses."""
+    return F.transform(F.array(value), use)[0]
 
-def _toggle(cells: np.ndarray, digests: np.ndarray, owners: np.ndarray, slots: int) -> None:
-    """Add digests to their owners' tables, or take them away if they are there."""
-    for part, salt in enumerate(PART_SALTS):
-        slot = (mix(digests + salt) & np.uint64(slots - 1)).astype(np.int64)
-        np.bitwise_xor.at(cells, (owners * PARTS + part) * slots + slot, digests)
 
+def _toggle(cells: Column, digests: Column) -> Column:
+    """Add digests to a fingerprint's cells, or take them away if they are there."""
+    parts = []
+    for part in range(PARTS):
+        placed = F.transform(digests, lambda d: F.struct(_slot(d, part, SLOTS).alias("slot"), d.alias("digest")))
+        own = F.slice(cells, part * SLOTS + 1, SLOTS)
+        parts.append(_with(placed, lambda placed: F.transform(own, lambda cell, i: F.aggregate(
+            placed, cell, lambda sum, p: F.when(p["slot"] == i, sum.bitwiseXOR(p["digest"])).otherwise(sum)))))
+    return F.concat(*parts)
 
-def lookup_tables(digests: np.ndarray, owners: np.ndarray, count: int, slots: int = SLOTS) -> np.ndarray:
-    """One table for each of ``count`` owners: a cell is the exclusive or of its digests."""
-    cells = np.zeros(count * PARTS * slots, np.uint64)
-    _toggle(cells, digests, owners, slots)
-    return cells.reshape(count, PARTS * slots)
 
+def lookup_table(digests: Column) -> Column:
+    """The cells of a text's fingerprint: each is the exclusive or of the digests in it."""
+    return _toggle(F.array_repeat(F.lit(0).cast("long"), PARTS * SLOTS), digests)
 
-def _counted(digests: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of digest and owner, and how often each occurs."""
-    order = np.lexsort((digests, owners))
-    digests, owners = digests[order], owners[order]
-    first = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (digests[1:] != digests[:-1]))[:len(order)])
-    return digests[first], owners[first], np.diff(np.append(first, len(order)))
 
+def fingerprint(table: Column) -> Column:
+    """The text form of a fingerprint: its cells as hexadecimal numbers."""
+    return F.array_join(F.transform(table, lambda cell: F.hex(cell)), ".")
 
-def peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The digests in differences of tables, their owners, and which tables were recovered completely.
+
+def peel(a: Column, b: Column) -> Column:
+    """The digests that only one of two fingerprints holds; null if they are too many to recover.
 
     Each round takes the digests that are alone in a cell out of all their cells.
     """
-    cells, width = tables.flatten(), tables.shape[1]
-    digests, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for _ in range(PEEL_ROUNDS):
-        filled = np.flatnonzero(cells)
-        alone = filled[cells[filled] == _checked(cells[filled])]
-        if not len(alone):
-            break
-        found, owner, _ = _counted(cells[alone], alone // width)
-        _toggle(cells, found, owner, width // PARTS)
-        digests.append(found)
-        owners.append(owner)
-    return np.concatenate(digests), np.concatenate(owners), ~cells.reshape(tables.shape).any(axis=1)
+    def once(table: Column, _: Column) -> Column:
+        alone = F.array_distinct(F.filter(table["cells"], lambda c: (c != 0) & (c == _checked(c))))
+        return _with(alone, lambda alone: F.when(F.size(alone) == 0, table).otherwise(F.struct(
+            _toggle(table["cells"], alone).alias("cells"), F.concat(table["found"], alone).alias("found")).cast(TABLE)))
 
+    difference = F.struct(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)).alias("cells"),
+                          F.array().cast("array<bigint>").alias("found")).cast(TABLE)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), difference, once, lambda table: F.when(
+        ~F.exists(table["cells"], lambda c: c != 0), table["found"]))
 
-def differing_digests(a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The digests that only one of two arrays has, for all rows of two columns, and their row numbers.
 
-    First the rows' fingerprints are subtracted. Rows with too many differences
-    for them try larger tables; the table of two texts' digests together is the
-    difference of their tables.
+def peel_larger(pairs: DataFrame, growth: int = 1) -> DataFrame:
+    """Recover the digests that occur once in the ``digests`` of a pair (row, kind), from a table of its size.
+
+    Returns row, kind, differing (how many were recovered) and whole (whether
+    nothing is left). Cells are rows; the tasks that hold a pair's digests peel
+    its table. A round takes the digests that are alone in a cell of one part out
+    of the other parts, so none is taken out twice; they stay as rows below 0.
+    """
+    slots = F.pow(F.lit(2), F.ceil(F.log2(F.size("digests") * growth / 2))).cast("long")
+    key = ["row", "kind", "slots"]
+    place = lambda d, part: _slot(d, part, F.col("slots")) + part * F.col("slots")
+    cells = (pairs.repartition("row").select("row", "kind", F.greatest(slots, F.lit(SLOTS)).alias("slots"),
+                                             F.explode("digests").alias("d"))
+             .select(*key, "d", F.explode(F.array(*[place(F.col("d"), part) for part in range(PARTS)])).alias("cell"))
+             .groupBy(*key, "cell").agg(F.bit_xor("d").alias("d")).where("d <> 0"))
+    for turn in range(PART_ROUNDS):
+        part = turn % PARTS
+        alone = ((F.col("cell") >= part * F.col("slots")) & (F.col("cell") < (part + 1) * F.col("slots"))
+                 & (F.col("d") == _checked(F.col("d"))))
+        found = -1 - F.shiftrightunsigned("d", 1)
+        others = [place(F.col("d"), other) for other in range(PARTS) if other != part]
+        cells = (cells.select(*key, "d", F.explode(F.when(alone, F.array(found, *others)).otherwise(F.array("cell"))).alias("cell"))
+                 .groupBy(*key, "cell").agg(F.bit_xor("d").alias("d")).where("d <> 0"))
+    return cells.groupBy("row", "kind").agg(F.count_if(F.col("cell") < 0).alias("differing"),
+                                            (F.count_if(F.col("cell") >= 0) == 0).alias("whole"))
+
+
+def likeness(rows: DataFrame, others: list[str], scratch: Scratch) -> DataFrame:
+    """Compare the digests ``a`` of every row with those of other columns by their fingerprints.
+
+    Returns the row numbers ``row`` and, for each column of ``others``, near_
+    and its name: shared paragraphs as a part of all, from 0 to 1, and 1 for two
+    texts without any. ``rows`` also has the fingerprint of each column, table_
+    and its name.
     """
-    (in_a, rows_a), (in_b, rows_b) = _flat(a), _flat(b)
-    both, rows = np.concatenate([in_a, in_b]), np.concatenate([rows_a, rows_b])
-    tables = lookup_tables(in_a, rows_a, len(a)) ^ lookup_tables(in_b, rows_b, len(a))
-    left, slots, digests, owners = np.arange(len(a)), SLOTS, [], []
+    recovered = [F.size(peel(F.col("table_a"), F.col(f"table_{o}"))) for o in others]
+    kinds = [F.struct(F.lit(o).alias("kind"), F.when(n >= 0, n).alias("differing"), F.concat("a", o).alias("digests"))
+             for o, n in zip(others, recovered)]
+    pairs = scratch.keep(rows.select("row", F.inline(F.array(*kinds))).select(
+        "row", "kind", F.size("digests").alias("size"), "differing",
+        F.when(F.col("differing").isNull(), F.col("digests")).alias("digests")), "pairs")
+    done, left, growth = pairs.where("differing is not null").select("row", "kind", "differing"), pairs.where("differing is null"), 1
     while True:
-        found, owner, done = peel(tables)
-        digests.append(found[done[owner]])
-        owners.append(left[owner[done[owner]]])
-        left, slots = left[~done], slots * GROWTH
-        open_rows = np.isin(rows, left)
-        both, rows = both[open_rows], rows[open_rows]
-        if not len(left) or slots > MOST_SLOTS:
+        tried = scratch.keep(peel_larger(left.select("row", "kind", "digests"), growth), f"tried{growth}")
+        done = done.unionByName(tried.where("whole").select("row", "kind", "differing"))
+        missed = tried.where("not whole").select("row", "kind")
+        if missed.isEmpty():
             break
-        tables = lookup_tables(both, np.searchsorted(left, rows), len(left), slots)
-    found, owner, times = _counted(both, rows)
-    return np.concatenate([*digests, found[times == 1]]), np.concatenate([*owners, owner[times == 1]])
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Shared paragraphs of two columns of digests as a part of all, from 0 to 1; 1 for two empty ones."""
-    @F.arrow_udf("double")
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        size = lambda lists: pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        _, rows = differing_digests(a, b)
-        return pa.array(1 - np.bincount(rows, minlength=len(a)) / np.maximum(1, size(a) + size(b)))
-
-    return compare(a, b)
-
-
-def fingerprint(digests: Column) -> Column:
-    """The text form of the digests' table: its cells as hexadecimal numbers."""
-    @F.arrow_udf("string")
-    def write(lists: pa.Array) -> pa.Array:
-        return pa.array([".".join(f"{x:X}" for x in table) for table in lookup_tables(*_flat(lists), len(lists)).tolist()],
-                        pa.string())
-
-    return write(digests)
+        left, growth = left.join(missed, ["row", "kind"], "left_semi"), growth * 2
+    # Pairs whose digests all cancelled have no cells at all.
+    near = 1 - F.coalesce("differing", F.lit(0)) / F.greatest("size", F.lit(1))
+    return pairs.select("row", "kind", "size").join(done, ["row", "kind"], "left").groupBy("row").agg(
+        *[F.max(F.when(F.col("kind") == o, near)).alias(f"near_{o}") for o in others])
 
 
 def with_next_text(documents: DataFrame, spark: SparkSession) -> DataFrame:
@@ -174,16 +181,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the next document, or all it has. Reports how alike the fingerprints of
     the text and its edited version, and of the text and the next one, are.
     """
+    scratch = Scratch(spark, "fingerprints")
     documents = with_next_text(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark)
     text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
     half = F.floor(F.length("t") / 2).cast("int")
     versions = documents.select("doc_id", text.alias("t"), following.alias("next")).withColumn(
         "edited", F.concat(F.substring("t", F.lit(1), F.length("t") - half), F.substring("next", F.lit(1), half)))
-    digests = versions.select(
-        "doc_id", F.length("t").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        paragraph_digests(F.col("t")).alias("a"), paragraph_digests(F.col("edited")).alias("b"),
-        paragraph_digests(F.col("next")).alias("c"))
-    return digests.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("a")).alias("fingerprint"),
-        fingerprint(F.col("b")).alias("edited_fingerprint"),
-        likeness(F.col("a"), F.col("b")).alias("near_edited"), likeness(F.col("a"), F.col("c")).alias("near_next"))
+    rows = scratch.keep(versions.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.length("t").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"), paragraph_digests(F.col("t")).alias("a"),
+        paragraph_digests(F.col("edited")).alias("edited"), paragraph_digests(F.col("next")).alias("next")), "rows")
+    tables = rows.withColumns({f"table_{c}": lookup_table(F.col(c)) for c in ("a", "edited", "next")})
+    near = likeness(tables, ["edited", "next"], scratch)
+    return rows.join(near, "row").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(lookup_table(F.col("a"))).alias("fingerprint"),
+        fingerprint(lookup_table(F.col("edited"))).alias("edited_fingerprint"), "near_edited", "near_next")
