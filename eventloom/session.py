@@ -105,17 +105,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below a path (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
 def path_size(spark: SparkSession, path: str) -> int:
     """Bytes stored below a path, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
