@@ -19,5 +19,5 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and read it back: a lost executor never repeats the work before it."""
-        df.write.parquet(self.path(name))
+        df.write.parquet(self.path(name), compression="zstd")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
