@@ -1,14 +1,15 @@
 """Point-in-time enrichment of the order stream, as both topics arrive.
 
-Orders and profile records are grouped by user, and each user's profile history
-is keyed state in the query's checkpoint, kept without expiry: a micro-batch
-reads and extends only the histories of its own users. An order gets the
-profile current at its time among all records up to and including its own
-micro-batch. A profile that arrives later than an order it precedes never
-changes that order's emitted row, and output is never retracted.
+Each user's profile history is keyed state in the query's checkpoint, kept
+without expiry: a micro-batch reads and extends only the histories of its own
+users. An order gets the profile current at its time among all records up to
+and including its own micro-batch. A profile that arrives later than an order
+it precedes never changes that order's emitted row, and output is never
+retracted.
 
-A user with very many orders is handled by several tasks: orders are dealt to
-``spread`` groups per user, each with its own copy of the history.
+The state is a streaming aggregation, so no Python runs per user. It hands the
+histories of a micro-batch's users to the as-of join of the batch job, which
+spreads a user with very many orders over several tasks.
 
 The discount table, when used, is recomputed from the discount topic at the
 start of every micro-batch, so a discount change affects only orders of later
@@ -17,74 +18,44 @@ micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from eventloom.operators import changelog, records
-from eventloom.operators.decode import decode_discounts, decode_orders, decode_profiles
+from eventloom.operators import changelog
+from eventloom.operators.decode import decode_discounts, decode_profiles
 from eventloom.plans import orders as plan
-from eventloom.streaming.runner import for_each_batch, write_batch
-
-# Groups that the orders of one user are dealt to.
-SPREAD = 4
-VERSION = "ts long, offset long, partition int, profile string"
-ENRICHED = ("partition int, offset bigint, user_key string, ts long, order_id string, user_id string, "
-            "products array<string>, amount double, profile string")
-
-
-class ProfileHistory(StatefulProcessor):
-    """Keeps all profile versions of a user and looks up the one at each order's time."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._versions = handle.getListState("versions", VERSION)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        orders, changes = [], []
-        for frame in rows:
-            is_order = frame["is_order"].to_numpy(bool)
-            orders.append(frame[is_order])
-            new = frame[~is_order]
-            # A version without a profile is a deletion.
-            changes += zip(new["ts"].tolist(), new["offset"].tolist(), new["partition"].tolist(),
-                           [p if isinstance(p, str) else None for p in new["profile"]])
-        if changes:
-            self._versions.appendList(changes)
-        if not any(map(len, orders)):
-            return
-        versions = sorted(self._versions.get(), key=lambda v: tuple(v)[:3])
-        times = np.array([v[0] for v in versions], np.int64)
-        # Place 0 stands for the time before the first version.
-        profiles = np.array([None, *(v[3] for v in versions)], object)
-        for frame in orders:
-            current = profiles[np.searchsorted(times, frame["ts"].to_numpy(), "right")]
-            frame = frame.drop(columns=["is_order", "group"]).assign(profile=current)
-            yield frame[frame["profile"].notna()]
-
-    def close(self) -> None:
-        pass
-
-
-def orders_and_profiles(order_stream: DataFrame, profile_stream: DataFrame, spread: int = SPREAD) -> DataFrame:
-    """Valid keyed orders, each in one group of its user, and valid keyed profile records, in all of them."""
-    orders = (records.valid_orders(decode_orders(order_stream)).where(F.col("user_key").isNotNull())
-              .withColumn("is_order", F.lit(True))
-              .withColumn("group", F.pmod(F.hash("partition", "offset"), F.lit(spread))))
-    profiles = (decode_profiles(profile_stream).where(F.col("valid") & F.col("user_key").isNotNull())
-                .select("partition", "offset", "user_key", "ts", F.when(~F.col("is_delete"), F.col("profile")).alias("profile"),
-                        F.lit(False).alias("is_order"), F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("group")))
-    return orders.unionByName(profiles, allowMissingColumns=True).withColumn("ts", F.unix_micros("ts"))
-
-
-def orders_with_profile(order_stream: DataFrame, profile_stream: DataFrame) -> DataFrame:
-    """The stream of orders with the profile current at their time; orders without one are left out."""
-    enriched = (orders_and_profiles(order_stream, profile_stream).groupBy("user_key", "group")
-                .transformWithStateInPandas(ProfileHistory(), ENRICHED, "Append", "None"))
-    return enriched.withColumn("ts", F.timestamp_micros("ts"))
+from eventloom.streaming.runner import run_available, write_batch
+
+
+def profile_histories(order_stream: DataFrame, profile_stream: DataFrame) -> DataFrame:
+    """The stream of (user_key, versions): all profile records so far of every user with a new record."""
+    version = F.struct("ts", "offset", "partition", "is_delete", "profile")
+    changes = (decode_profiles(profile_stream).where(F.col("valid") & F.col("user_key").isNotNull())
+               .select("user_key", version.alias("version")))
+    # An order adds no version, but calls up its user's history.
+    users = (order_stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+             .select(F.col("key").cast("string").alias("user_key")))
+    return (changes.unionByName(users, allowMissingColumns=True)
+            .groupBy("user_key").agg(F.collect_list("version").alias("versions")))
+
+
+def orders_and_histories(order_stream: DataFrame, profile_stream: DataFrame) -> DataFrame:
+    """The stream of valid keyed orders, and of the profile histories of their users; orders have null ``versions``."""
+    return plan.keyed_orders(order_stream).unionByName(
+        profile_histories(order_stream, profile_stream), allowMissingColumns=True)
+
+
+def orders_with_profile(batch: DataFrame) -> DataFrame:
+    """The orders of a micro-batch of ``orders_and_histories`` with the profile current at their time.
+
+    Orders without one are left out.
+    """
+    profiles = batch.where(F.col("versions").isNotNull()).select("user_key", F.lit(True).alias("valid"), F.inline("versions"))
+    return plan.orders_with_profile(batch.where(F.col("versions").isNull()).drop("versions"), profiles)
 
 
 def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream: DataFrame, out_dir: str,
@@ -99,11 +70,19 @@ def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if discounts is not None:
-            table = changelog.discount_table(decode_discounts(discounts()))
-            batch = plan.orders_with_discount(batch, table)
-            if price:
-                batch = plan.discounted_orders(batch)
-        write_batch(batch, out_dir, batch_id)
-
-    return for_each_batch(orders_with_profile(order_stream, profile_stream), handle, checkpoint)
+        # Read several times below; the count runs every partition once, so that all state is kept.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            batch.count()
+            enriched = orders_with_profile(batch)
+            if discounts is not None:
+                table = changelog.discount_table(decode_discounts(discounts()))
+                enriched = plan.orders_with_discount(enriched, table)
+                if price:
+                    enriched = plan.discounted_orders(enriched)
+            write_batch(enriched, out_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = orders_and_histories(order_stream, profile_stream)
+    return run_available(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)

@@ -158,8 +158,8 @@ def test_deleted_profile_ends_and_only_the_users_of_a_batch_are_touched(spark, w
         query = enrich.enrich_stream(spark, read_stream_dir(spark, ld_o, "order_log"),
                                      read_stream_dir(spark, ld_p, "profile_log"), out, ck)
     assert collect(spark.read.parquet(out), "offset", "profile") == [(0, "A"), (1, "B"), (3, "A"), (4, "C")]
-    # Only user u's histories were written, once for each group of its orders.
-    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] <= 2 * enrich.SPREAD
+    # Only user u's history was written, and once.
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 1
 
 
 def test_pairs_stream_equals_batch_in_one_micro_batch(spark, sf001):
