@@ -3,6 +3,8 @@ no Python evaluation in batch jobs."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from eventloom.jobs import crawl, orders, topics
@@ -50,3 +52,9 @@ def test_lookup_by_id_is_pushed_to_the_scan(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(crawl.tasks_for_urls(spark, sf0001))
     assert "ReadSchema: struct<url:string>" in plan
+
+
+def test_recommendations_are_not_shuffled_by_product(spark, sf0001):
+    plan = _plan(orders.product_recommendations(spark, sf0001))
+    assert re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, product#", plan)
