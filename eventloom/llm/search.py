@@ -44,39 +44,48 @@ def _lists(values: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values, kind))
 
 
-def _segment(number: int, doc_ids: pa.Array, texts: pa.Array, documents: int, total: int) -> pa.RecordBatch:
-    """The index rows of one segment; see INDEX."""
+def _coded_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All terms in a row, as places in a list of distinct ones; the text each is in; and that list."""
     plain = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), GAP, " ")
     words = pc.split_pattern(plain, " ")
     coded = words.flatten().dictionary_encode()
-    codes, owners = coded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(words).to_numpy()
-    empty = pc.index(coded.dictionary, "").as_py()
-    codes, owners = codes[codes != empty], owners[codes != empty]
+    codes, owners = coded.indices.to_numpy(), pc.list_parent_indices(words).to_numpy()
+    wanted = codes != pc.index(coded.dictionary, "").as_py()
+    return codes[wanted], owners[wanted].astype(np.int32), coded.dictionary
+
+
+def _segment(number: int, doc_ids: pa.Array, texts: pa.Array, documents: int, total: int) -> Iterator[pa.RecordBatch]:
+    """The index rows of one segment; see INDEX. Numbers are kept short: a segment has millions of terms."""
+    codes, owners, dictionary = _coded_terms(texts)
     lengths = np.bincount(owners, minlength=len(texts))
     strata = 100 - 90 + (90 * lengths * documents) // max(total, 1)
     order = np.argsort(strata, kind="stable")
-    places = np.empty(len(order), np.int64)
+    places = np.empty(len(order), np.int32)
     places[order] = np.arange(len(order))
 
-    keys, tf = np.unique(codes * len(texts) + places[owners], return_counts=True)
-    terms, place = np.divmod(keys, len(texts))
+    keys = codes.astype(np.int64) * len(texts) + places[owners]
+    del codes, owners
+    keys, tf = np.unique(keys, return_counts=True)
+    tf, terms, place = tf.astype(np.int32), (keys // len(texts)).astype(np.int32), (keys % len(texts)).astype(np.int32)
+    del keys
+    by_run = np.lexsort((tf, strata[order][place], terms))
+    terms, place, tf = terms[by_run], place[by_run], tf[by_run]
+    del by_run
     stratum = strata[order][place]
-    by_run = np.lexsort((tf, stratum, terms))
-    terms, place, stratum, tf = terms[by_run], place[by_run], stratum[by_run], tf[by_run]
     new_term = np.diff(terms, prepend=-1) != 0
     run_starts = np.flatnonzero(new_term | (np.diff(stratum, prepend=-1) != 0) | (np.diff(tf, prepend=-1) != 0))
     firsts = np.flatnonzero(new_term)
     runs = np.searchsorted(run_starts, firsts)
     sizes = np.diff(np.append(run_starts, len(terms)))
     rows = pa.RecordBatch.from_arrays([
-        pa.array(np.full(len(firsts), number), pa.int64()), coded.dictionary.take(pa.array(terms[firsts])),
+        pa.array(np.full(len(firsts), number), pa.int64()), dictionary.take(pa.array(terms[firsts])),
         _lists(stratum[run_starts], runs, pa.int64()), _lists(tf[run_starts], runs, pa.int64()),
         _lists(sizes, runs, pa.int32()), _lists(place, firsts, pa.int32()),
         pa.nulls(len(firsts), pa.list_(pa.int64())),
     ], INDEX_NAMES)
-    listed = pa.RecordBatch.from_pylist(
+    yield pa.RecordBatch.from_pylist(
         [{"segment": number, "doc_ids": doc_ids.take(pa.array(order)).to_pylist()}], rows.schema)
-    return pa.concat_batches([listed, rows])
+    yield rows
 
 
 INDEX_NAMES = [column.split()[0] for column in INDEX.split(", ")]
@@ -95,7 +104,7 @@ def build_index(documents: DataFrame, spark: SparkSession) -> tuple[DataFrame, i
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in slices(batch.column("text"), SEGMENT_BYTES):
-                yield _segment(number, batch.column("doc_id").slice(first, len(texts)), texts, held, total)
+                yield from _segment(number, batch.column("doc_id").slice(first, len(texts)), texts, held, total)
                 number += 1
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX)

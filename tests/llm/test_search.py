@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from eventloom.llm import search
@@ -57,3 +59,14 @@ def test_empty_tables(spark):
     index, held = search.build_index(spark.createDataFrame([(1, "word"), (2, "b"), (2, "b")], "doc_id long, text string"), spark)
     assert [(r.item_id, r.doc_id) for r in search.search(index, held, items).collect()] == [(None, 1)]
     assert search.search(index, held, items.limit(0)).count() == 0
+
+
+def test_indexing_takes_little_memory():
+    rng = random.Random(5)
+    texts = [" ".join(f"word{rng.randrange(3_000)}" for _ in range(500)) for _ in range(1_000)]
+    tracemalloc.start()
+    for _ in search._segment(0, pa.array(range(len(texts))), pa.array(texts), len(texts), 500_000):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 110 * 500_000  # bytes for each word
