@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.groups import connect, shared_keys
@@ -20,6 +20,8 @@ from eventloom.llm.store import Scratch
 BANDS, ROWS = 8, 3
 MULTIPLY, ADD = numbers(2 * BANDS * ROWS, 3), numbers(2 * BANDS * ROWS, 4)
 JOIN = numbers(ROWS, 5)
+# How often sets that can be similar to no other one are left out before the rest are compared.
+PRUNINGS = 3
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, left array<long>, right array<long>"
 
 
@@ -66,6 +68,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
 
 
+def _linkable(x: Column, y: Column, percent: int) -> Column:
+    """Whether sets with these sizes and numbers of shingles that others have too can be similar enough."""
+    shared = F.least(x["common"], y["common"])
+    return 100 * shared >= percent * (x["size"] + y["size"] - shared)
+
+
+def _common_shingles(ids: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Those of ``ids`` (id) that can be linked to another one of them, with their ``_linkable`` numbers as info.
+
+    A set with too many shingles of its own is similar to none. Without such sets others may
+    have more shingles of their own, so this is repeated. Of an id with several sets, the
+    smallest size and the largest number of common shingles count.
+    """
+    size = F.size("shingles").cast("long")
+    for number in range(PRUNINGS):
+        texts = sets.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select(
+            F.struct("doc_id", F.xxhash64("shingles").alias("set")).alias("owner"), "shingles")
+        holders = texts.select("owner", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+            F.min("owner").alias("owner"), F.max("owner").alias("last"))
+        own = holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
+        infos = texts.join(own, "owner", "left").groupBy(F.col("owner.doc_id").alias("id")).agg(F.struct(
+            F.min(size).alias("size"), F.max(size - F.coalesce("own", F.lit(0))).alias("common")).alias("info"))
+        infos = scratch.keep(infos.where(100 * F.col("info.common") >= percent * F.col("info.size")), f"common-{number}")
+        ids = infos.select("id")
+    return infos
+
+
 def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85) -> DataFrame:
     """Group documents that are linked by similar sets of five-word shingles.
 
@@ -75,7 +104,9 @@ def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85
     intersection is at least ``percent`` per cent of the union.
 
     Documents with equal sets become one class before any comparison, and the
-    classes that share a table key are connected without comparing all pairs.
+    classes that share a table key are connected without comparing all pairs: of
+    those that stay apart, only sets that have enough shingles in common with
+    any others are compared with each other.
 
     Null or empty texts are linked with nothing. Rows with the same doc_id
     count as one document; a row with a null doc_id forms no links of its own
@@ -90,13 +121,13 @@ def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85
     keys = F.flatten(F.transform("bands.left", lambda x, i: F.transform(
         "bands.right", lambda y, j: F.xxhash64(x, i, y, j))))
     members = scratch.keep(shared_keys(classes.select(
-        F.explode(keys).alias("key"), "id", F.col("n_shingles").alias("info"))), "members")
+        F.explode(keys).alias("key"), "id", F.struct(F.col("n_shingles").alias("size"), F.col("n_shingles").alias("common")).alias("info"))), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = scratch.keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id long, shingles array<long>"), "sets")
     found = connect(
-        members, lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent,
-        lambda pairs: _confirmed(pairs, sets, percent), scratch).withColumnRenamed("node", "id")
+        members, lambda x, y: _linkable(x, y, percent), lambda pairs: _confirmed(pairs, sets, percent), scratch,
+        lambda ids: _common_shingles(ids, sets, percent, scratch)).withColumnRenamed("node", "id")
 
     components = classes.select("n_shingles", "set_key", "id").join(found, "id", "left").select(
         "n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
