@@ -64,9 +64,10 @@ def test_empty_tables(spark):
 def test_indexing_takes_little_memory():
     rng = random.Random(5)
     texts = [" ".join(f"word{rng.randrange(3_000)}" for _ in range(500)) for _ in range(1_000)]
+    index = lambda: list(search._segment(0, pa.array(range(len(texts))), pa.array(texts), len(texts), 500_000))
+    index()  # what is imported on first use doesn't count
     tracemalloc.start()
-    for _ in search._segment(0, pa.array(range(len(texts))), pa.array(texts), len(texts), 500_000):
-        pass
+    index()
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert peak < 110 * 500_000  # bytes for each word
+    assert peak < 60 * 500_000  # bytes for each word
