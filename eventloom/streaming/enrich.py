@@ -85,4 +85,4 @@ def enrich_stream(spark: SparkSession, order_stream: DataFrame, profile_stream:
             batch.unpersist()
 
     stream = orders_and_histories(order_stream, profile_stream)
-    return run_available(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    return run_available(spark, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)

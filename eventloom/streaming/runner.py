@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.session import path_exists
@@ -35,13 +35,24 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> bool:
     return True
 
 
-def run_available(writer, checkpoint: str) -> StreamingQuery:
+def run_available(spark: SparkSession, writer, checkpoint: str) -> StreamingQuery:
     """Run a stream writer over everything available now, then stop.
 
     Progress (offsets, state) is kept in ``checkpoint``: a later run with the
     same checkpoint resumes where this one ended.
+
+    Every shuffle partition of a stateful query has its own state stores, which
+    are opened and committed in each micro-batch even if they get no rows. A
+    new query therefore has no more of them than the cluster has cores; their
+    number is kept in the checkpoint.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        # The query takes a copy of the settings when it starts.
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
     return query
 
@@ -49,7 +60,7 @@ def run_available(writer, checkpoint: str) -> StreamingQuery:
 def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                    checkpoint: str) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` over everything available now."""
-    return run_available(stream.writeStream.foreachBatch(handler), checkpoint)
+    return run_available(stream.sparkSession, stream.writeStream.foreachBatch(handler), checkpoint)
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:

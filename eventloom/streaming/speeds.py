@@ -35,7 +35,7 @@ def maintain_daily_speeds(spark: SparkSession, speed_stream: DataFrame, changes_
         F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"),
         F.min("speed").alias("min_speed"), F.max("speed").alias("max_speed"))
     write = lambda batch, batch_id: write_batch(batch, changes_dir, batch_id)
-    return run_available(daily.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run_available(spark, daily.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def daily_speeds(spark: SparkSession, changes_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def maintain_profile_table(spark: SparkSession, profile_stream: DataFrame, chang
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes_dir, batch_id)
 
-    return run_available(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    return run_available(spark, changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 def snapshot(spark: SparkSession, changes_dir: str) -> DataFrame:

@@ -258,6 +258,21 @@ def test_discount_change_applies_to_later_micro_batches_only(spark, workdir):
     assert collect(spark.read.parquet(out), "order_id", "amount") == [("o0", 90.0), ("o1", 50.0)]
 
 
+def test_a_stream_has_no_more_state_partitions_than_the_cluster_has_cores(spark, workdir):
+    landed, changes, before = os.path.join(workdir, "in"), os.path.join(workdir, "out"), spark.conf.get("spark.sql.shuffle.partitions")
+    os.makedirs(landed)
+    land(envelope(spark, [(f"u{i}", "{}", 0, i, i) for i in range(9)]), os.path.join(landed, "profile_log-0.parquet"))
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        query = tables.maintain_profile_table(spark, read_stream_dir(spark, landed, "profile_log"), changes, os.path.join(workdir, "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]}
+    assert stores == {spark.sparkContext.defaultParallelism}
+    assert spark.read.parquet(changes).count() == 9
+
+
 def test_tables_stored_as_folders_are_streamed(spark, workdir):
     rows = [("u", '{"orderId":"o%d","user":"u","products":[],"amount":1}' % i, 0, i, i) for i in range(6)]
     envelope(spark, rows).repartition(3).write.parquet(os.path.join(workdir, "order_log.parquet"))
