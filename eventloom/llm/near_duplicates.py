@@ -20,8 +20,6 @@ from eventloom.llm.store import Scratch
 BANDS, ROWS = 8, 3
 MULTIPLY, ADD = numbers(2 * BANDS * ROWS, 3), numbers(2 * BANDS * ROWS, 4)
 JOIN = numbers(ROWS, 5)
-# How often sets that can be similar to no other one are left out before the rest are compared.
-PRUNINGS = 3
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, left array<long>, right array<long>"
 
 
@@ -69,30 +67,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linkable(x: Column, y: Column, percent: int) -> Column:
-    """Whether sets with these sizes and numbers of shingles that others have too can be similar enough."""
+    """Whether sets with these sizes, of which at most ``common`` shingles can be in the other one, can be similar enough."""
     shared = F.least(x["common"], y["common"])
     return 100 * shared >= percent * (x["size"] + y["size"] - shared)
 
 
-def _common_shingles(ids: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Those of ``ids`` (id) that can be linked to another one of them, with their ``_linkable`` numbers as info.
+def _rare_shingles(ids: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of the sets of ``ids`` (id): key, id and info, the numbers for ``_linkable``.
 
-    A set with too many shingles of its own is similar to none. Without such sets others may
-    have more shingles of their own, so this is repeated. Of an id with several sets, the
-    smallest size and the largest number of common shingles count.
+    With all sets in the same order, rarest shingles first, two sets have no more
+    in common than either holds from their first common shingle on. Similar sets
+    therefore have it near their beginning, and only that part is returned. It
+    leaves out shingles that no other set has.
     """
-    size = F.size("shingles").cast("long")
-    for number in range(PRUNINGS):
-        texts = sets.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select(
-            F.struct("doc_id", F.xxhash64("shingles").alias("set")).alias("owner"), "shingles")
-        holders = texts.select("owner", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-            F.min("owner").alias("owner"), F.max("owner").alias("last"))
-        own = holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
-        infos = texts.join(own, "owner", "left").groupBy(F.col("owner.doc_id").alias("id")).agg(F.struct(
-            F.min(size).alias("size"), F.max(size - F.coalesce("own", F.lit(0))).alias("common")).alias("info"))
-        infos = scratch.keep(infos.where(100 * F.col("info.common") >= percent * F.col("info.size")), f"common-{number}")
-        ids = infos.select("id")
-    return infos
+    texts = sets.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select(
+        F.struct("doc_id", F.xxhash64("shingles").alias("set")).alias("owner"), "shingles").distinct()
+    held = texts.select("owner", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"))
+    ordered = held.join(holders, "shingle").groupBy("owner").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shingles"))
+    placed = ordered.select("owner", F.size("shingles").cast("long").alias("size"), F.posexplode("shingles").alias("place", "at"))
+    common = F.col("size") - F.col("place")
+    return placed.where((100 * common >= percent * F.col("size")) & (F.col("at.holders") > 1)).select(
+        F.col("at.shingle").alias("key"), F.col("owner.doc_id").alias("id"), F.struct("size", common.alias("common")).alias("info"))
 
 
 def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85) -> DataFrame:
@@ -105,8 +102,8 @@ def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85
 
     Documents with equal sets become one class before any comparison, and the
     classes that share a table key are connected without comparing all pairs: of
-    those that stay apart, only sets that have enough shingles in common with
-    any others are compared with each other.
+    those that stay apart, only sets that share a rare shingle are compared with
+    each other, which similar sets always do.
 
     Null or empty texts are linked with nothing. Rows with the same doc_id
     count as one document; a row with a null doc_id forms no links of its own
@@ -127,7 +124,7 @@ def near_duplicates(documents: DataFrame, spark: SparkSession, percent: int = 85
         _sets, "doc_id long, shingles array<long>"), "sets")
     found = connect(
         members, lambda x, y: _linkable(x, y, percent), lambda pairs: _confirmed(pairs, sets, percent), scratch,
-        lambda ids: _common_shingles(ids, sets, percent, scratch)).withColumnRenamed("node", "id")
+        lambda ids: _rare_shingles(ids, sets, percent)).withColumnRenamed("node", "id")
 
     components = classes.select("n_shingles", "set_key", "id").join(found, "id", "left").select(
         "n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
